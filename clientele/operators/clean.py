@@ -15,6 +15,13 @@ def with_customer(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("customer_id").isNotNull())
 
 
+def prod_kept(lines: DataFrame) -> DataFrame:
+    """Lines the production rules keep: a customer, a positive price and an all-digit stock code."""
+    return lines.filter(
+        F.col("customer_id").isNotNull() & (F.col("unit_price") > 0) & is_digit_code(F.col("stock_code"))
+    )
+
+
 def prod_lines(lines: DataFrame) -> DataFrame:
     """Production cleaning: a customer, a positive price and an all-digit stock code.
 
@@ -22,10 +29,7 @@ def prod_lines(lines: DataFrame) -> DataFrame:
     real) and the exact decimal ``value`` of the line. Duplicated lines are kept:
     each occurrence counts.
     """
-    kept = lines.filter(
-        F.col("customer_id").isNotNull() & (F.col("unit_price") > 0) & is_digit_code(F.col("stock_code"))
-    )
-    return annotate(kept)
+    return annotate(prod_kept(lines))
 
 
 def described_lines(lines: DataFrame) -> DataFrame:
