@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import is_return
 from ..operators import features as feat
 from ..operators import profile
-from ..operators.clean import prod_kept, prod_lines, with_customer
+from ..operators.clean import prod_kept, with_customer
 from ..sources.tables import INVOICE_COLUMNS, invoice_lines
 from .sql_common import PROD_FEATURES_CTE, PROD_LINES_CTE
 
