@@ -30,9 +30,9 @@ def _day_parts(text: Column) -> tuple[Column, Column]:
     with the month's last day instead of raising an error under ANSI mode.
     """
     parts = F.split(text, "-", 3)
-    day = parts.getItem(0).try_cast("int")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), parts.getItem(1)).cast("int")
-    yy = parts.getItem(2).try_cast("int")
+    day = F.get(parts, 0).try_cast("int")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.get(parts, 1)).cast("int")
+    yy = F.get(parts, 2).try_cast("int")
     year = F.when(yy >= CENTURY_PIVOT, yy + 1900).otherwise(yy + 2000)
     month_start = F.make_date(year, F.greatest(month, F.lit(1)), F.lit(1))
     valid = F.coalesce(

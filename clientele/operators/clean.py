@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from ..functions.codes import is_digit_code, is_return
 from ..functions.dates import require_day_text
@@ -38,11 +39,17 @@ def described_lines(lines: DataFrame) -> DataFrame:
     return annotate(kept)
 
 
+def _require_date(d):
+    return F.when(d.isNotNull(), d).otherwise(F.raise_error(F.lit("missing or unparseable invoice_date on a kept line")))
+
+
 def annotate(lines: DataFrame) -> DataFrame:
+    """Add ``is_return``, ``day`` and the exact ``value``; dates already typed are taken as they are."""
+    typed = isinstance(lines.schema["invoice_date"].dataType, DateType)
     return lines.withColumns(
         {
             "is_return": is_return(F.col("invoice_no")),
-            "day": require_day_text(F.col("invoice_date")),
+            "day": _require_date(F.col("invoice_date")) if typed else require_day_text(F.col("invoice_date")),
             "value": line_value(F.col("quantity"), F.col("unit_price")),
         }
     )

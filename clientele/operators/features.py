@@ -107,16 +107,20 @@ def _prod_from_aggregates(agg: DataFrame, anchor, drop_heavy_returners: bool) ->
     return out
 
 
-def customer_features(lines: DataFrame, drop_heavy_returners: bool = True, keep_flags: bool = False) -> DataFrame:
+def customer_features(
+    lines: DataFrame, drop_heavy_returners: bool = True, keep_flags: bool = False, anchor: Column | None = None
+) -> DataFrame:
     """The seventeen production features per customer with a purchase line.
 
     Cleaning: a customer, ``unit_price > 0`` and an all-digit stock code; lines
     of invoices starting with ``C`` are returns. Customers with
     ``net_revenue <= 0`` or ``return_value_ratio >= 0.95`` are dropped unless
-    ``drop_heavy_returners`` is false.
+    ``drop_heavy_returners`` is false. ``anchor`` overrides the recency anchor
+    (used when only some customers' lines are given).
     """
     cleaned = prod_lines(lines)
-    anchor = _latest_day(cleaned.filter(~F.col("is_return")))
+    if anchor is None:
+        anchor = _latest_day(cleaned.filter(~F.col("is_return")))
     out = _prod_from_aggregates(_purchase_aggregates(cleaned), anchor, drop_heavy_returners)
     cols = FEATURE_COLUMNS + (["_low_net", "_high_ratio"] if keep_flags else [])
     return out.select(*cols)
