@@ -246,3 +246,46 @@ def segment_returns(spark: SparkSession, data_dir: str, k: int = 6, seed: int =
     )
     ranked = _order_positions(prof.withColumn("score", score), "score").select("cluster", "score", "position")
     return lab.join(F.broadcast(ranked), "cluster").select("customer_id", "cluster", "score", "position")
+
+
+def _z_with_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population z-scores of the feature table with each customer's cluster from the saved model."""
+    z = standardize_features(spark, data_dir)
+    return z.join(scored_segments(spark, data_dir).select("customer_id", "cluster"), "customer_id")
+
+
+def silhouette_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer silhouette of the saved model's segments (Euclidean, every customer)."""
+    from ..operators import silhouette
+
+    s = silhouette.silhouette_samples(_z_with_saved_clusters(spark, data_dir), Z_COLUMNS, ["cluster"])
+    return s.select("customer_id", "cluster", "silhouette")
+
+
+def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette of the saved model's segments over all customers."""
+    from ..operators import silhouette
+
+    s = silhouette.silhouette_samples(_z_with_saved_clusters(spark, data_dir), Z_COLUMNS, ["cluster"])
+    return silhouette.silhouette_scores(s).select("silhouette", "customers", "clusters")
+
+
+def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean silhouette estimated against seeded samples of each segment, for very large bases."""
+    from ..operators import silhouette
+
+    return silhouette.approx_silhouette(_z_with_saved_clusters(spark, data_dir), Z_COLUMNS, "cluster")
+
+
+def silhouette_sweep_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means for k = 2..11 (best of 10 seeded starts) scored by exact mean silhouette; first maximum is best."""
+    from ..operators import silhouette
+
+    z = standardize_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    fits = kmeans.fit_kmeans(z, Z_COLUMNS, SWEEP_KS, SWEEP_STARTS, seed=PROD_SEED, max_iter=PROD_MAX_ITER)
+    labelled = z.select("*", *[kmeans.nearest_center(Z_COLUMNS, fits[k].centers).alias(f"k{k}") for k in SWEEP_KS])
+    s = silhouette.silhouette_scores(silhouette.silhouette_samples(labelled, Z_COLUMNS, [f"k{k}" for k in SWEEP_KS]))
+    ks = F.element_at(F.array(*[F.lit(k) for k in SWEEP_KS]), F.col("labelling") + 1)
+    out = s.select(ks.cast("int").alias("k"), "silhouette")
+    w = Window.orderBy(F.desc_nulls_last("silhouette"), F.asc("k"))
+    return out.withColumn("is_best", F.row_number().over(w) == 1).select("k", "silhouette", "is_best")
