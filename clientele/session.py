@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clientele") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clientele", driver_memory: str = "16g"
+) -> SparkSession:
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so shuffle partitions are coalesced and skewed
@@ -17,6 +19,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
