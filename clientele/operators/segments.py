@@ -32,7 +32,11 @@ RANK_METRICS = [
     ("avg_unique_products", "rank_products", False),
 ]
 
-_ALL = Window.partitionBy()
+
+
+def _all() -> Window:
+    """A window over the whole (tiny) cluster table."""
+    return Window.partitionBy()
 
 
 def cluster_profile_basic(seg: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def cluster_profile_basic(seg: DataFrame) -> DataFrame:
         round_half_even(F.col("avg_gross_revenue")).alias("avg_gross_revenue"),
         round_half_even(F.col("avg_recency_days")).alias("avg_recency_days"),
         round_half_even(F.col("avg_frequency")).alias("avg_frequency"),
-        round_half_even(100.0 * F.col("total_gross_revenue") / F.sum("total_gross_revenue").over(_ALL)).alias("perc_revenue"),
+        round_half_even(100.0 * F.col("total_gross_revenue") / F.sum("total_gross_revenue").over(_all())).alias("perc_revenue"),
     )
 
 
@@ -81,14 +85,14 @@ def cluster_profile(seg: DataFrame) -> DataFrame:
         "avg_unique_products",
         "return_rate",
         "revenue_velocity",
-        (100.0 * F.col("customer_count") / F.sum("customer_count").over(_ALL)).alias("perc_customers"),
+        (100.0 * F.col("customer_count") / F.sum("customer_count").over(_all())).alias("perc_customers"),
         (F.col("total_gross_revenue") / F.col("customer_count")).alias("revenue_per_customer"),
-        (100.0 * F.col("total_gross_revenue") / F.sum("total_gross_revenue").over(_ALL)).alias("perc_revenue"),
+        (100.0 * F.col("total_gross_revenue") / F.sum("total_gross_revenue").over(_all())).alias("perc_revenue"),
     )
 
 
 def _cv(metric: str) -> Column:
-    return F.try_divide(F.stddev_samp(metric).over(_ALL), F.avg(metric).over(_ALL))
+    return F.try_divide(F.stddev_samp(metric).over(_all()), F.avg(metric).over(_all()))
 
 
 def cv_weights(profile: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def cv_weights(profile: DataFrame) -> DataFrame:
 def pct_rank(metric: str) -> Column:
     """Average 1-based ascending rank among clusters (ties share their mean rank) divided by their number."""
     ties = F.count(F.lit(1)).over(Window.partitionBy(metric))
-    return (F.rank().over(Window.orderBy(metric)) + (ties - 1) / 2.0) / F.count(F.lit(1)).over(_ALL)
+    return (F.rank().over(Window.orderBy(metric)) + (ties - 1) / 2.0) / F.count(F.lit(1)).over(_all())
 
 
 def rank_clusters(profile: DataFrame) -> DataFrame:
@@ -144,7 +148,7 @@ def name_segments(ranked: DataFrame) -> DataFrame:
 
 def minmax_norm(col: str) -> Column:
     """(x − min) / (max − min) across clusters; NULL when the column is constant."""
-    lo, hi = F.min(col).over(_ALL), F.max(col).over(_ALL)
+    lo, hi = F.min(col).over(_all()), F.max(col).over(_all())
     return F.when(hi == lo, F.lit(None).cast("double")).otherwise((F.col(col) - lo) / (hi - lo))
 
 
@@ -201,8 +205,8 @@ def segment_overview(named: DataFrame, profile: DataFrame) -> DataFrame:
         "avg_recency_days",
         "avg_frequency",
         "avg_unique_products",
-        F.sum("customer_count").over(_ALL).alias("base_customers"),
-        F.sum("total_gross_revenue").over(_ALL).alias("base_revenue"),
+        F.sum("customer_count").over(_all()).alias("base_customers"),
+        F.sum("total_gross_revenue").over(_all()).alias("base_revenue"),
     )
 
 
