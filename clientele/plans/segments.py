@@ -19,10 +19,14 @@ def _ranked(seg: DataFrame) -> DataFrame:
 
 
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored customers with is_champion: members of the cluster ranked first."""
+    """Scored customers with is_champion: members of the cluster ranked first.
+
+    The top cluster is a scalar subquery over the tiny ranked table, so flagging
+    is a projection of the customer table, not a join.
+    """
     seg = _seg(spark, data_dir)
-    flags = segments.flag_champions(seg, _ranked(seg)).select("customer_id", "is_champion")
-    return seg.join(flags, "customer_id")
+    top = _ranked(seg).filter(F.col("position") == 0).select("cluster").scalar()
+    return seg.withColumn("is_champion", F.coalesce(F.col("cluster") == top, F.lit(False)))
 
 
 def cluster_profile_basic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Spread an input with fewer splits than the cluster has cores over ``per_core`` × cores partitions.
+
+    A large input already has many more splits than cores and is returned as it
+    is; a small one (a single file with a couple of row groups) would otherwise
+    run all per-row parsing and partial aggregation in one or two tasks.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(per_core * cores)
+
+
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales export: one row per invoice line, no key, dirty on purpose."""
-    return read_table(spark, data_dir, "invoice_lines").select(*INVOICE_COLUMNS)
+    return spread(read_table(spark, data_dir, "invoice_lines").select(*INVOICE_COLUMNS))
 
 
 def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
