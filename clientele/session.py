@@ -51,15 +51,6 @@ def state_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "clientele", *parts])
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can inspect a local folder."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
