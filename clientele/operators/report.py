@@ -3,8 +3,8 @@ membership rules, executive summary, hypothesis checks and relative profiles.
 
 Input is the scored customer table with an ``is_champion`` flag. Each report is
 one conditional aggregation over customers (champions C against others O),
-computed in a single pass; quantiles over champions use Spark's exact
-percentile with linear interpolation.
+computed in a single pass; quantiles over champions are exact with linear
+interpolation and never gather the champions' values in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import exact_quantiles
+
 # Membership list marks: yes / no in the programme's language.
 RANKER_YES = "Sim"
 RANKER_NO = "Não"
@@ -67,8 +69,21 @@ def champion_lift(flagged: DataFrame) -> DataFrame:
 
 
 def membership_thresholds(flagged: DataFrame) -> DataFrame:
-    """Entry and removal thresholds as exact linear-interpolation quantiles of champions' behaviour."""
-    return flagged.agg(*[F.percentile(_c(f).cast("double"), F.lit(p)).alias(name) for name, f, p in THRESHOLDS])
+    """Entry and removal thresholds as exact linear-interpolation quantiles of champions' behaviour.
+
+    All features go through one quantile job over a long (feature, value) table.
+    NULL thresholds when there are no champions.
+    """
+    features = sorted({f for _, f, _ in THRESHOLDS})
+    probs = sorted({p for _, _, p in THRESHOLDS})
+    champions = flagged.filter(F.col("is_champion"))
+    long = champions.select(
+        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+    )
+    q = exact_quantiles(long, ["feature"], "value", probs, [f"p{i}" for i in range(len(probs))])
+    return q.agg(
+        *[F.max(F.when(F.col("feature") == f, F.col(f"p{probs.index(p)}"))).alias(name) for name, f, p in THRESHOLDS]
+    )
 
 
 def apply_membership_rules(flagged: DataFrame, thresholds: DataFrame) -> DataFrame:

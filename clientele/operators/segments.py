@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_even
+from .quantiles import exact_quantiles
 
 # Segment names by rank position; every later position is "Lost".
 SEGMENT_NAMES = ["Champions", "High Value Customers", "Potential Loyalists", "At Risk"]
@@ -62,19 +63,21 @@ def cluster_profile_basic(seg: DataFrame) -> DataFrame:
 def cluster_profile(seg: DataFrame) -> DataFrame:
     """Size, revenue, median ticket, mean behaviour, shares and revenue per customer, unrounded.
 
-    ``avg_ticket`` is the median of the customers' tickets and
+    ``avg_ticket`` is the exact median of the customers' tickets (computed
+    without holding a cluster's values in one task) and
     ``avg_recency_days`` the mean of ``recency_days``; the names follow the report.
     """
+    medians = exact_quantiles(seg, ["cluster"], "avg_ticket", [0.5], ["avg_ticket"])
     prof = seg.groupBy("cluster").agg(
         F.count_distinct("customer_id").alias("customer_count"),
         F.sum("gross_revenue").alias("total_gross_revenue"),
-        F.median("avg_ticket").alias("avg_ticket"),
         F.avg("recency_days").alias("avg_recency_days"),
         F.avg("frequency").alias("avg_frequency"),
         F.avg("unique_products").alias("avg_unique_products"),
         F.avg("return_rate").alias("return_rate"),
         F.avg("revenue_velocity").alias("revenue_velocity"),
     )
+    prof = prof.join(medians, "cluster", "left")
     return prof.select(
         "cluster",
         "customer_count",
