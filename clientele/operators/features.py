@@ -66,7 +66,8 @@ def _latest_day(lines: DataFrame) -> Column:
     return lines.agg(F.max("day")).scalar()
 
 
-def _prod_from_aggregates(agg: DataFrame, anchor, drop_heavy_returners: bool) -> DataFrame:
+def features_from_aggregates(agg: DataFrame, anchor: Column, drop_heavy_returners: bool) -> DataFrame:
+    """The seventeen features from per-customer aggregates and a recency anchor (a date column)."""
     buyers = agg.filter(F.col("purchase_lines") > 0)
     gross = F.col("gross_dec").cast("double")
     lifetime = F.datediff("last_day", "first_day")
@@ -121,7 +122,7 @@ def customer_features(
     cleaned = prod_lines(lines)
     if anchor is None:
         anchor = _latest_day(cleaned.filter(~F.col("is_return")))
-    out = _prod_from_aggregates(_purchase_aggregates(cleaned), anchor, drop_heavy_returners)
+    out = features_from_aggregates(_purchase_aggregates(cleaned), anchor, drop_heavy_returners)
     cols = FEATURE_COLUMNS + (["_low_net", "_high_ratio"] if keep_flags else [])
     return out.select(*cols)
 
@@ -130,7 +131,7 @@ def embedding_preset_features(lines: DataFrame) -> DataFrame:
     """Production features where purchase lines count only with a positive quantity."""
     cleaned = prod_lines(lines).filter(F.col("is_return") | (F.col("quantity") > 0))
     anchor = _latest_day(cleaned.filter(~F.col("is_return")))
-    return _prod_from_aggregates(_purchase_aggregates(cleaned), anchor, True).select(*FEATURE_COLUMNS)
+    return features_from_aggregates(_purchase_aggregates(cleaned), anchor, True).select(*FEATURE_COLUMNS)
 
 
 def rfm_features(lines: DataFrame, with_ticket: bool = False) -> DataFrame:

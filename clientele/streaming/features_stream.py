@@ -101,7 +101,7 @@ def update_features(batch: DataFrame, batch_id: int, store: str, scorer: Callabl
         state_inv.join(affected, "customer_id", "left_semi"),
         state_prod.join(affected, "customer_id", "left_semi").select("customer_id", "stock_code"),
     )
-    fresh = feat._prod_from_aggregates(agg, F.lit(anchor), True).select(*feat.FEATURE_COLUMNS)
+    fresh = feat.features_from_aggregates(agg, F.lit(anchor), True).select(*feat.FEATURE_COLUMNS)
     if scorer is not None:
         fresh = scorer(fresh)
     if prev is None:
