@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 from ..functions.codes import is_digit_code, is_return
 from ..functions.dates import is_valid_day_text
 from ..functions.numeric import corrected_kurtosis, corrected_skew
+from .quantiles import exact_quantiles
 
 _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
@@ -94,16 +95,23 @@ def _moments(c: str) -> list[Column]:
     ]
 
 
+def _long(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(attribute, value) rows: one per column and input row."""
+    return df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).cast("double").alias("value")) for c in columns]))
+    )
+
+
 def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """Range, centre, spread and shape of numeric columns: one row per column.
 
     ``std`` is the population deviation; skew and kurtosis are bias-corrected
     (0 for a constant column). The median interpolates linearly between order
-    statistics.
+    statistics and is computed without holding a column's values in one task.
     """
     aggs = []
     for c in columns:
-        aggs += _moments(c) + [F.median(F.col(c).cast("double")).alias(f"{c}__median")]
+        aggs += _moments(c)
     stats = df.agg(*aggs)
     rows = []
     for c in columns:
@@ -116,28 +124,26 @@ def numeric_profile(df: DataFrame, columns: list[str]) -> DataFrame:
                 F.col(f"{c}__max").alias("max"),
                 (F.col(f"{c}__max") - F.col(f"{c}__min")).alias("range"),
                 F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__median").alias("median"),
                 F.col(f"{c}__std_pop").alias("std"),
                 corrected_skew(F.col(f"{c}__g1"), n, const).alias("skew"),
                 corrected_kurtosis(F.col(f"{c}__g2"), n, const).alias("kurtosis"),
             )
         )
-    return stats.select(F.inline(F.array(*rows)))
+    medians = exact_quantiles(_long(df, columns), ["attribute"], "value", [0.5], ["median"])
+    out = stats.select(F.inline(F.array(*rows))).join(medians, "attribute", "left")
+    return out.select("attribute", "min", "max", "range", "mean", "median", "std", "skew", "kurtosis")
 
 
 def describe(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, sample std, min, exact quartiles, max and corrected skew per column."""
     aggs = []
     for c in columns:
-        aggs += _moments(c) + [
-            F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q")
-        ]
+        aggs += _moments(c)
     stats = df.agg(*aggs)
     rows = []
     for c in columns:
         n = F.col(f"{c}__n").cast("double")
         const = F.col(f"{c}__min") == F.col(f"{c}__max")
-        q = F.col(f"{c}__q")
         rows.append(
             F.struct(
                 F.lit(c).alias("attribute"),
@@ -145,14 +151,13 @@ def describe(df: DataFrame, columns: list[str]) -> DataFrame:
                 F.col(f"{c}__mean").alias("mean"),
                 F.col(f"{c}__std_samp").alias("std"),
                 F.col(f"{c}__min").alias("min"),
-                q.getItem(0).alias("p25"),
-                q.getItem(1).alias("p50"),
-                q.getItem(2).alias("p75"),
                 F.col(f"{c}__max").alias("max"),
                 corrected_skew(F.col(f"{c}__g1"), n, const).alias("skew"),
             )
         )
-    return stats.select(F.inline(F.array(*rows)))
+    quartiles = exact_quantiles(_long(df, columns), ["attribute"], "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    out = stats.select(F.inline(F.array(*rows))).join(quartiles, "attribute", "left")
+    return out.select("attribute", "count", "mean", "std", "min", "p25", "p50", "p75", "max", "skew")
 
 
 def approx_quantiles(df: DataFrame, columns: list[str], accuracy: int = 10000) -> DataFrame:
