@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -30,25 +32,41 @@ def build_session(
     )
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and job state.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """This application's own folder for intermediate tables, on storage that all executors share.
 
-    Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    directory); jobs keep their durable state below it so that any executor and
-    a restarted driver see the same files.
+    Spark makes it below ``spark.checkpoint.dir``. A local session without that
+    setting gets a temporary folder; a cluster must name a shared one.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder is configured; set spark.checkpoint.dir to a shared location"
-        )
+    if not sc.getCheckpointDir():
+        root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and not sc.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="clientele-"))
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def state_root(spark: SparkSession) -> str:
+    """The folder below which jobs keep state that outlives the application.
+
+    ``clientele.state.dir`` names it; without that setting it is
+    ``spark.checkpoint.dir`` itself, not the folder that Spark makes in it anew for
+    every application. A local session that sets neither keeps state only while it runs.
+    """
+    conf = spark.sparkContext.getConf()
+    root = (
+        spark.conf.get("clientele.state.dir", None)
+        or conf.get("clientele.state.dir", None)
+        or conf.get("spark.checkpoint.dir", None)
+        or ensure_checkpoint_dir(spark)
+    )
     return root.rstrip("/")
 
 
 def state_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for durable job state under the checkpoint root."""
-    return "/".join([checkpoint_root(spark), "clientele", *parts])
+    """A folder for durable job state."""
+    return "/".join([state_root(spark), "clientele", *parts])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
