@@ -11,9 +11,11 @@ are, and the pieces are then dealt to the planned places by their rank within th
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,62 @@ PLAN_SCHEMA = "_length bigint, _first bigint, _last bigint, _each bigint, _seque
 RANKED_TOGETHER = 200_000
 
 
+#: White space to the tokenizer, as opposed to str.split, which also splits at the separators 1C to 1F.
+SPACE = "[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
+
+
+def _words(text: str | None) -> list[str]:
+    if not text:
+        return []
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+        return [w for w in re.split(SPACE, text) if w]
+    return text.split()
+
+
+class _WordIds(dict):
+    """Token ids of words without white space, as bytes, remembered for up to a million words.
+
+    Plain Latin letters, perhaps before a comma or full stop, go straight to the merge
+    rules. Any other word takes the tokenizer's whole way.
+    """
+
+    def __init__(self, vocabulary: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
+        self.letters: dict[str, bytes] = {}
+        # the merge rules see each byte as a printable character
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.shown = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= 1_000_000:
+            self.clear()
+        if word[-1] in ",." and word[:-1].isalpha():
+            ids = self.of_letters(word[:-1]) + self[word[-1]]
+        else:
+            ids = self.of_letters(word) if word.isalpha() else self.whole(word)
+        self[word] = ids
+        return ids
+
+    def whole(self, word: str) -> bytes:
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def of_letters(self, word: str) -> bytes:
+        if not word.isascii() and max(word) > "\xff":
+            return self.whole(word)
+        word = word.lower()
+        if word not in self.letters:
+            if len(self.letters) >= 1_000_000:
+                self.letters.clear()
+            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.shown)
+            self.letters[word] = np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
+        return self.letters[word]
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Token ids of each whole text and an end token, cut only where they exceed `capacity`.
 
@@ -39,37 +97,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -
         vocabulary = f.read()
 
     def encode(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import re
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        import numpy as np
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary)
-        space = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-        known: dict[str, bytes] = {}
+        known = _WordIds(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
-
-        def words(text: str) -> list[str]:
-            # str.split also splits at the separators 1C to 1F, which are no white space to the tokenizer
-            if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-                return [w for w in space.split(text) if w]
-            return text.split()
-
         for batch in batches:
             for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                texts = [words(t) if t else [] for t in part["text"]]
-                if len(known) > 1_000_000:
-                    known.clear()
-                new = list({w for ws in texts for w in ws} - known.keys())
-                for i in range(0, len(new), 10_000):
-                    some = new[i : i + 10_000]
-                    for w, e in zip(some, tokenizer.encode_batch(some, add_special_tokens=False), strict=True):
-                        known[w] = np.array(e.ids, "<u4").tobytes()
                 rows = []
-                for doc_id, ws in zip(part["doc_id"], texts, strict=True):
-                    ids = b"".join(map(known.__getitem__, ws)) + end
+                for doc_id, text in batch.iloc[at : at + 256].itertuples(index=False):
+                    ids = b"".join(map(known.__getitem__, _words(text))) + end
                     for piece, b in enumerate(range(0, len(ids), 4 * capacity)):
                         cut = ids[b : b + 4 * capacity]
                         rows.append((doc_id, piece, b // 4, len(cut) // 4, cut))
