@@ -33,3 +33,10 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def training_rows(rows: DataFrame, key: str, most: int, held_out: int = 2) -> DataFrame:
+    """About `most` rows at most, chosen by a hash of their key, without the held-out quarter of all keys."""
+    rows = rows.where(split_of(F.col(key), 4) != held_out)
+    share = min(1.0, most / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share * 1_000_000)
