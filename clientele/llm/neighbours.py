@@ -83,7 +83,8 @@ def nearest(
     Both tables have `vec_id` and `embedding`. A query never finds its own id; ties go to the
     smaller id. Vectors that are null or zero, or hold null or non-finite numbers, take no part,
     and only vectors of equal length are compared. Repeated rows count once. `share` of each
-    block is ranked exactly: more finds more true neighbours and takes longer.
+    block, and at least 200 vectors for each neighbour, is ranked exactly: more finds more true
+    neighbours and takes longer.
     """
     rows = usable(vectors)
     blocks = max(1, -(-rows.count() // block_rows))
@@ -112,7 +113,7 @@ def nearest(
                     held.append(vector)
                     continue
                 names, forest = grown(len(vector))
-                rows = forest.candidates(vector, max(50 * k, int(share * len(names))))
+                rows = forest.candidates(vector, max(200 * k, int(share * len(names))))
                 rows = rows[names[rows] != vec_id]
                 distance = np.sqrt(((forest.vectors[rows] - vector) ** 2).sum(axis=1))
                 best = np.lexsort((names[rows], distance))[:k]
