@@ -6,7 +6,8 @@ last, so that passages common to many documents make no candidates. Candidates m
 share such a prefix under further orders before their sets are compared.
 
 Equal sets are handled as one. Where many sets share a shingle, all are first compared with
-one of them only; then just the pairs that this has left in different groups are compared.
+one of them only; then just the pairs that this has left in different groups are compared,
+unless 256 bits of each set already show that they differ too much.
 """
 
 from __future__ import annotations
@@ -42,6 +43,15 @@ def set_key(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
+def parities(shingles: np.ndarray) -> list[int]:
+    """256 bits, each telling whether an odd number of the set's shingles falls on it.
+
+    Two sets differ in at least as many shingles as their bits differ.
+    """
+    odd = np.bincount((shingles >> np.uint64(20) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 x common shingles >= percent x all shingles, tried on short prefixes first."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -81,21 +91,21 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, held, seen, n = WordHashes(), [], set(), 0
-        columns = ["doc_id", "n_shingles", "key", "shingle", "sets"]
+        columns = ["doc_id", "n_shingles", "key", "parities", "shingle", "sets"]
 
         def repeated() -> pd.DataFrame:
             values, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
             several = counts > 1
             held.clear()
             seen.clear()
-            return pd.DataFrame({"shingle": values[several].view(np.int64), "sets": counts[several]}).reindex(columns=columns)
+            return pd.DataFrame({"shingle": values[several].view(np.int64), "sets": counts[several], "parities": None}).reindex(columns=columns)
 
         for batch in batches:
             rows = []
             for doc_id, text in batch.itertuples(index=False):
                 shingles = shingle_set(hashes.of(spaced_words(text)), SHINGLE_WORDS)
                 key = set_key(shingles)
-                rows.append((doc_id, len(shingles), key, None, None))
+                rows.append((doc_id, len(shingles), key, parities(shingles), None, None))
                 if key not in seen:
                     seen.add(key)
                     held.append(shingles)
@@ -106,9 +116,9 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             yield pd.DataFrame(rows, columns=columns).astype({"shingle": "Int64", "sets": "Int64"})
         yield repeated()
 
-    rows = stored(_texts(docs).mapInPandas(scan, "doc_id bigint, n_shingles bigint, key bigint, shingle bigint, sets bigint"))
+    rows = stored(_texts(docs).mapInPandas(scan, "doc_id bigint, n_shingles bigint, key bigint, parities array<bigint>, shingle bigint, sets bigint"))
     frequent = rows.where("shingle is not null").groupBy("shingle").agg(F.sum("sets").alias("sets"))
-    return rows.where("shingle is null").select("doc_id", "n_shingles", "key"), frequent
+    return rows.where("shingle is null").select("doc_id", "n_shingles", "key", "parities"), frequent
 
 
 def global_order(frequent: DataFrame) -> Order:
@@ -259,10 +269,13 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     grouped = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     unsettled = grouped.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("shingle")
-    grouped = stored(grouped.join(unsettled, "shingle", "left_semi"))
+    grouped = grouped.join(unsettled, "shingle", "left_semi")
+    grouped = stored(grouped.join(keys.select("key", "parities").dropDuplicates(["key"]), "key"))
     x, y = grouped.alias("x"), grouped.alias("y")
+    differ = sum(F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(4))
+    near = differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
     rest = (
-        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & fits(F.col("x.size"), F.col("y.size")))
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & fits(F.col("x.size"), F.col("y.size")) & near)
         .select(*pair(F.col("x.key"), F.col("y.key")))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
