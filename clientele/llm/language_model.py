@@ -36,17 +36,26 @@ END = b"\n"  # can't be a word, as words hold no white space
 COUNTS = np.unique(np.ceil(GROWTH ** np.arange(STEPS)))
 
 
-def steps_of(count: Column) -> Column:
-    """The number of steps that a count reaches."""
-    return F.size(F.filter(F.array(*[F.lit(float(c)) for c in COUNTS]), lambda c: c <= count))
+def steps_of(counts: np.ndarray) -> np.ndarray:
+    """The number of steps that each count reaches."""
+    return np.searchsorted(COUNTS, counts, side="right")
 
 
-def bits_of(hashes: np.ndarray, step: int | np.ndarray, part_bits: int) -> Iterator[np.ndarray]:
-    """The places in its part that an item's step sets."""
-    first = mix(hashes + np.uint64(0x632BE59BD9B4E019) * np.asarray(step, np.uint64))
-    second = mix(first) | np.uint64(1)
-    for i in range(PROBES):
-        yield ((first + np.uint64(i) * second) % np.uint64(part_bits)).astype(np.int64)
+def least_count(histogram: pd.DataFrame, room: int, cost: np.ndarray) -> tuple[int, int]:
+    """The smallest count so that all items with it or more fit, and the room that is then left.
+
+    `histogram` has the number of items, `items`, with each count, `n`; `cost` is what one of them takes.
+    """
+    by = np.argsort(-histogram["n"].to_numpy())
+    n, taken = histogram["n"].to_numpy()[by], np.cumsum((histogram["items"].to_numpy() * cost)[by])
+    fit = int(np.searchsorted(taken, room, side="right"))
+    return (int(n[fit - 1]), room - int(taken[fit - 1])) if fit else (np.iinfo(np.int64).max, room)
+
+
+def bit_of(hashes: np.ndarray, step: int, probe: int, part_bits: int) -> np.ndarray:
+    """The bit in its part that a probe for an item's step looks at."""
+    seed = np.uint64((0x632BE59BD9B4E019 * (step * PROBES + probe + 1)) % (1 << 64))
+    return (mix(hashes ^ seed) % np.uint64(part_bits)).astype(np.int64)
 
 
 def part_of(hashes: np.ndarray) -> np.ndarray:
@@ -63,11 +72,10 @@ class Filter(NamedTuple):
         size = self.words.shape[1] * 32
         found, left = np.zeros(len(hashes)), np.arange(len(hashes))
         for step, count in enumerate(COUNTS):
-            own = hashes[left]
-            parts, held = part_of(own), np.ones(len(own), bool)
-            for bit in bits_of(own, step, size):
-                held &= (self.words[parts, bit >> 5] >> (bit & 31).astype(np.uint32)) & np.uint32(1) > 0
-            left = left[held]
+            for probe in range(PROBES):
+                bit = bit_of(hashes[left], step, probe, size)
+                words = self.words[part_of(hashes[left]), bit >> 5]
+                left = left[(words >> (bit & 31).astype(np.uint32)) & np.uint32(1) > 0]
             if not len(left):
                 break
             following = COUNTS[step + 1] if step + 1 < len(COUNTS) else count
@@ -123,28 +131,25 @@ def build_filter(counts: DataFrame, bits: int) -> Filter:
     At most a third of the bits are set, whatever the corpus holds, so that a wrong answer
     needs `PROBES` of them by chance. If words alone are too many, the rarest go too.
     """
-    counts = counts.withColumn("steps", steps_of(F.col("n")))
-    histogram = counts.groupBy("size", "steps").count().collect()
-    room, least = bits // 3 // PROBES, {1: STEPS + 1, 2: STEPS + 1}
+    histogram = counts.groupBy("size", "n").agg(F.count("*").alias("items")).toPandas()
+    room, least = bits // 3 // PROBES, {}
     for size in (1, 2):
-        for r in sorted((r for r in histogram if r["size"] == size), key=lambda r: -r["steps"]):
-            room -= r["steps"] * r["count"]
-            if room < 0:
-                break
-            least[size] = r["steps"]
+        own = histogram[histogram["size"] == size]
+        least[size], room = least_count(own, room, steps_of(own["n"].to_numpy()))
     part_bits = bits // PARTS
 
     def fill(part: pd.DataFrame) -> pd.DataFrame:
-        hashes, steps = part["hash"].to_numpy().view(np.uint64), part["steps"].to_numpy()
+        hashes, steps = part["hash"].to_numpy().view(np.uint64), steps_of(part["n"].to_numpy())
         full = np.zeros(part_bits, bool)
         for step in range(steps.max()):
-            for bit in bits_of(hashes[steps > step], step, part_bits):
-                full[bit] = True
+            own = hashes[steps > step]
+            for probe in range(PROBES):
+                full[bit_of(own, step, probe, part_bits)] = True
         words = np.packbits(full, bitorder="little").tobytes()
         return pd.DataFrame({"part": [int(part_of(hashes[:1])[0])], "words": [words]})
 
-    kept = counts.where(F.col("steps") >= F.when(F.col("size") == 1, least[1]).otherwise(least[2]))
-    parts = kept.select("hash", "steps").groupBy(F.col("hash").bitwiseAND(F.lit(PARTS - 1))).applyInPandas(fill, "part int, words binary")
+    kept = counts.where(F.col("n") >= F.when(F.col("size") == 1, least[1]).otherwise(least[2]))
+    parts = kept.select("hash", "n").groupBy(F.col("hash").bitwiseAND(F.lit(PARTS - 1))).applyInPandas(fill, "part int, words binary")
     words = np.zeros((PARTS, part_bits // 32), np.uint32)
     for r in parts.toLocalIterator():
         words[r["part"]] = np.frombuffer(r["words"], np.uint32)
@@ -166,14 +171,9 @@ def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFr
     texts = docs.where("learned").count()
     model = Model(build_filter(counts, bits), totals["tokens"] or 0, totals["distinct"], texts)
 
-    steps = {r["steps"]: r["count"] for r in words.groupBy(steps_of(F.col("n")).alias("steps")).count().collect()}
-    least, room = STEPS + 1, FREQUENT
-    for step in sorted(steps, reverse=True):
-        room -= steps[step]
-        if room < 0:
-            break
-        least = step
-    frequent = words.where(steps_of(F.col("n")) >= least).toPandas().sort_values("hash")
+    histogram = words.groupBy("n").agg(F.count("*").alias("items")).toPandas()
+    least, _ = least_count(histogram, FREQUENT, np.ones(len(histogram), np.int64))
+    frequent = words.where(F.col("n") >= least).toPandas().sort_values("hash")
     sent = spark.sparkContext.broadcast((model, frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
 
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -222,7 +222,7 @@ def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFr
     scored = stored(text.mapInPandas(scan, schema))
     rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("hash"), F.col("rare_n").alias("times"))))
     rare = (
-        rare.join(words.where(steps_of(F.col("n")) < least), "hash")
+        rare.join(words.where(F.col("n") < least), "hash")
         .groupBy("row")
         .agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("n") + 0.1)).alias("more"))
     )
