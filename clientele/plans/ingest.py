@@ -125,8 +125,11 @@ def merge_features(
 
 
 def customer_features_with_exports(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Customer features over invoice_lines and every ingested export line, maintained by merge."""
-    store = store or job_dir(spark, "features_with_exports", data_dir)
+    """Customer features over invoice_lines and every ingested export line, maintained by merge.
+
+    When invoice_lines itself has changed, the table is built anew.
+    """
+    store = store or job_dir(spark, "features_with_exports", data_dir, "invoice_lines")
     export_lines = ingest_incrementally(spark, export_files(spark, data_dir), f"{store}/exports")
     lines = all_delivered_lines(spark, data_dir, export_lines)
     log = _read_or_none(spark, f"{store}/versions")

@@ -13,18 +13,16 @@ from pyspark.sql import functions as F
 
 from ..operators import kmeans, scaling
 from ..sources import model_store
-from ..sources.tables import centroids, scaler_stats
+from ..sources.tables import centroids, scaler_stats, table_path
 from ..streaming import features_stream, quality_stream
 from .model import MODEL_FEATURES, Z_COLUMNS
 from .workspace import job_dir
 
-LINES_GLOB = "invoice_lines.parquet"
-
 
 def customer_features_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Production customer features maintained while invoice lines stream in."""
     store = store or job_dir(spark, "features_stream", data_dir)
-    lines = features_stream.invoice_line_stream(spark, data_dir, LINES_GLOB)
+    lines = features_stream.invoice_line_stream(spark, table_path(data_dir, "invoice_lines"))
     features_stream.run_feature_stream(lines, store).awaitTermination()
     return features_stream.current_table(spark, store)
 
@@ -46,7 +44,7 @@ def segment_scorer(spark: SparkSession, data_dir: str):
 def score_segments_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Each customer's current segment from the saved model, kept up to date as lines stream in."""
     store = store or job_dir(spark, "segments_stream", data_dir)
-    lines = features_stream.invoice_line_stream(spark, data_dir, LINES_GLOB)
+    lines = features_stream.invoice_line_stream(spark, table_path(data_dir, "invoice_lines"))
     features_stream.run_feature_stream(lines, store, scorer=segment_scorer(spark, data_dir)).awaitTermination()
     return features_stream.current_table(spark, store)
 
@@ -54,6 +52,6 @@ def score_segments_stream(spark: SparkSession, data_dir: str, store: str | None
 def line_quality_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Running quality counts per invoice date text over the arriving lines."""
     store = store or job_dir(spark, "quality_stream", data_dir)
-    lines = features_stream.invoice_line_stream(spark, data_dir, LINES_GLOB)
+    lines = features_stream.invoice_line_stream(spark, table_path(data_dir, "invoice_lines"))
     quality_stream.run_quality_stream(lines, store).awaitTermination()
     return quality_stream.current_counts(spark, store)

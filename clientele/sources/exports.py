@@ -1,7 +1,7 @@
 """Typed invoice lines from delivered CSV export files.
 
 Each delivered file is one row holding its raw bytes. Decoding, splitting into
-lines, header normalization, field splitting (Spark's ``from_csv``) and
+lines, header normalization, field splitting and
 validation are native expressions, so a file never leaves the task that reads
 it and no file is parsed by Python code. Lines that fail validation go to a
 quarantine with their file, line number and reason.
@@ -30,15 +30,12 @@ TYPED_SCHEMA = (
     "quantity bigint, invoice_date date, unit_price double, customer_id bigint, country string"
 )
 
-# Widest line the field splitter reads; a line with more fields is broken anyway.
-MAX_FIELDS = 32
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0000"}
+# A comma and the field after it: quoted, with doubled quotes inside, or plain.
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 # Texts that mean "missing" in a field.
 MISSING_TOKENS = ["", "NA"]
 
-_QUOTED = r'"(?:[^"]|"")*"'
 _INTEGER = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGRAL = r"^[+-]?[0-9]+(\.0*)?$"
@@ -60,15 +57,10 @@ def decode_content(content: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a CSV line as an array (quotes removed, doubled quotes unescaped)."""
-    s = F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[s.getField(f"f{i}") for i in range(MAX_FIELDS)])
-
-
-def field_count(line: Column) -> Column:
-    """Number of fields: commas outside quoted sections, plus one."""
-    bare = F.regexp_replace(line, _QUOTED, "")
-    return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
+    """The fields of a CSV line as an array, however many (quotes removed, doubled quotes unescaped)."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+    bare = lambda f: F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(raw, lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) > 1), bare(f)).otherwise(f))
 
 
 def _missing(x: Column) -> Column:
@@ -83,8 +75,7 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     text = decode_content(F.col("content"))
     per_file = files.select("file_name", text.alias("text"))
     header_line = F.split(F.col("text"), r"\r?\n", 2).getItem(0)
-    raw_names = F.slice(split_fields(header_line), 1, field_count(header_line))
-    names = F.transform(raw_names, lambda n: F.coalesce(snake_case(n), F.lit("")))
+    names = F.transform(split_fields(header_line), lambda n: F.coalesce(snake_case(n), F.lit("")))
     per_file = per_file.select("file_name", "text", names.alias("names"))
     missing = F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), F.col("names"))
     per_file = per_file.withColumn(
@@ -100,27 +91,27 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     lines = per_file.select("file_name", "names", arr.alias("lines")).select(
         "file_name", "names", F.posexplode("lines").alias("pos", "line")
     )
-    lines = lines.filter(F.col("pos") > 0)
-    fields = split_fields(F.col("line"))
+    lines = lines.filter(F.col("pos") > 0).withColumn("fields", split_fields(F.col("line")))
 
     def field(name: str) -> Column:
-        return _missing(F.element_at(fields, F.array_position(F.col("names"), name).cast("int")))
+        return _missing(F.try_element_at("fields", F.array_position(F.col("names"), F.lit(name)).cast("int")))
 
     typed = lines.select(
         "file_name",
         F.col("pos").cast("int").alias("line_number"),
         "line",
-        (field_count(F.col("line")) == F.size("names")).alias("_count_ok"),
+        (F.size("fields") == F.size("names")).alias("_count_ok"),
         *[field(c).alias("_" + c) for c in REQUIRED_COLUMNS],
     )
     q, p, c, d = F.col("_quantity"), F.col("_unit_price"), F.col("_customer_id"), F.col("_invoice_date")
+    customer = c.try_cast("decimal(38,4)").try_cast("bigint")
     date = parse_day_text(d)
     reason = (
         F.when(~F.col("_count_ok"), F.lit("field_count"))
         .when(F.col("_invoice_no").isNull(), F.lit("empty_invoice_no"))
         .when(~F.coalesce(q.rlike(_INTEGER), F.lit(False)) | q.try_cast("bigint").isNull(), F.lit("bad_quantity"))
         .when(~F.coalesce(p.rlike(_NUMBER), F.lit(False)), F.lit("bad_unit_price"))
-        .when(c.isNotNull() & ~c.rlike(_INTEGRAL), F.lit("bad_customer_id"))
+        .when(c.isNotNull() & (~c.rlike(_INTEGRAL) | customer.isNull()), F.lit("bad_customer_id"))
         .when(date.isNull(), F.lit("bad_invoice_date"))
     )
     return typed.select(
@@ -134,7 +125,7 @@ def parse_export_files(files: DataFrame) -> DataFrame:
         q.try_cast("bigint").alias("quantity"),
         date.alias("invoice_date"),
         p.try_cast("double").alias("unit_price"),
-        c.try_cast("decimal(38,4)").try_cast("bigint").alias("customer_id"),
+        customer.alias("customer_id"),
         F.col("_country").alias("country"),
     )
 

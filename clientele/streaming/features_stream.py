@@ -31,12 +31,14 @@ INVOICE_STATE_SCHEMA = (
 )
 
 
-def invoice_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Invoice lines arriving as Parquet files in ``folder``."""
-    reader = spark.readStream.schema(INVOICE_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+# Files that one micro-batch takes in, so that a long backlog arrives in steps.
+FILES_PER_TRIGGER = 100
+
+
+def invoice_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Invoice lines of a Parquet table, which is a single file or a folder where files arrive."""
+    pattern = f"{path[:-1]}[{path[-1]}]"  # a plain path may only be a folder, what a pattern matches also a file
+    return spark.readStream.schema(INVOICE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
 
 
 def _latest(spark: SparkSession, store: str, before: int) -> tuple[int | None, object]:

@@ -110,7 +110,7 @@ def test_features_with_exports_equal_recomputation(spark, small, scratch):
 def test_streams_equal_batch(spark, small, scratch):
     src = f"{scratch}/src"
     invoice_lines(spark, small).repartition(4).write.parquet(src)
-    stream = features_stream.invoice_line_stream(spark, src, "*.parquet", max_files_per_trigger=1)
+    stream = features_stream.invoice_line_stream(spark, src, max_files_per_trigger=1)
     features_stream.run_feature_stream(stream, f"{scratch}/fs").awaitTermination()
     got = features_stream.current_table(spark, f"{scratch}/fs")
     want = feat.customer_features(invoice_lines(spark, small))
@@ -121,3 +121,37 @@ def test_streams_equal_batch(spark, small, scratch):
     q = streams.line_quality_stream(spark, small, f"{scratch}/qs")
     want_q = profile.line_quality_counts(invoice_lines(spark, small))
     assert q.exceptAll(want_q).count() == 0 and want_q.exceptAll(q).count() == 0
+
+
+def test_state_outlives_the_application(spark, scratch):
+    from clientele.session import ensure_checkpoint_dir, state_dir
+
+    spark.conf.set("clientele.state.dir", scratch)
+    try:
+        assert state_dir(spark, "job") == f"{scratch}/clientele/job"
+        assert not state_dir(spark, "job").startswith(ensure_checkpoint_dir(spark))
+    finally:
+        spark.conf.unset("clientele.state.dir")
+
+
+def test_wide_exports_and_long_ids(spark):
+    from datetime import datetime
+
+    from clientele.sources import exports
+
+    header = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country" + "".join(f",Extra{i}" for i in range(40))
+    good = '1,10,"a ""b"", c",2,1-Dec-16,1.5,7,France' + "," * 40
+    long_id = "1,10,x,2,1-Dec-16,1.5,99999999999999999999,France" + "," * 40
+    files = spark.createDataFrame([("wide.csv", datetime(2018, 1, 1), f"{header}\n{good}\n{long_id}\n".encode())], "file_name string, exported_at timestamp, content binary")
+    rows = exports.parse_export_files(files).orderBy("line_number").collect()
+    assert [r.reason for r in rows] == [None, "bad_customer_id"]
+    assert rows[0].description == 'a "b", c' and rows[0].customer_id == 7
+
+
+def test_streams_read_a_table_in_many_files(spark, small, scratch):
+    from clientele.plans import features, streams
+
+    spark.read.parquet(f"{small}/invoice_lines.parquet").repartition(5).write.parquet(f"{scratch}/invoice_lines.parquet")
+    streamed = streams.customer_features_stream(spark, scratch, store=f"{scratch}/store")
+    expected = features.customer_features(spark, small)
+    assert {r.customer_id: r.frequency for r in streamed.collect()} == {r.customer_id: r.frequency for r in expected.collect()}
