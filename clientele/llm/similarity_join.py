@@ -6,7 +6,7 @@ last, so that passages common to many documents make no candidates. Candidates m
 share such a prefix under further orders before their sets are compared.
 
 Equal sets are handled as one. Where many sets share a shingle, all are first compared with
-one of them only; then just the pairs that this has left in different groups are compared,
+a few of them only; then just the pairs that this has left in different groups are compared,
 unless 256 bits of each set already show that they differ too much.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import documents, stored
@@ -30,6 +30,8 @@ COUNTED_TOGETHER = 4_000_000
 RANKED = 1 << 19
 #: Bits of the filter that tells which documents are candidates: 8 MB at every size.
 FILTER_BITS = 1 << 26
+#: Of the sets that share a shingle, so many are first compared with all others.
+LEADERS = 8
 #: Orders besides the first that candidates must share a prefix in.
 FURTHER_ORDERS = (np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25))
 
@@ -253,30 +255,39 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts are one shingle; texts without words, or null, have none and stay by themselves.
     """
     keys, frequent = measure_sets(docs)
-    shared = stored(shared_prefixes(docs, global_order(frequent), percent))
-    leader = F.min_by(F.struct("key", "size"), F.xxhash64("key"))
-    leaders = shared.groupBy("shingle").agg(leader.alias("leader"))
-    fits = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
-    pair = lambda x, y: [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+    bits = keys.select("key", "parities").dropDuplicates(["key"])
+    shared = stored(shared_prefixes(docs, global_order(frequent), percent).join(bits, "key"))
+
+    def near(x: str, y: str) -> Column:
+        """Whether sizes and bits still allow two sets to be similar enough."""
+        size = [F.col(f"{s}.size") for s in (x, y)]
+        differ = sum(F.bit_count(F.col(f"{x}.parities")[i].bitwiseXOR(F.col(f"{y}.parities")[i])) for i in range(4))
+        return (100 * F.least(*size) >= percent * F.greatest(*size)) & (differ * (100 + percent) <= (size[0] + size[1]) * (100 - percent))
+
+    def pairs(x: str, y: str) -> list[Column]:
+        return [F.least(f"{x}.key", f"{y}.key").alias("a"), F.greatest(f"{x}.key", f"{y}.key").alias("b")]
+
+    member = F.struct("key", "size", "parities")
+    leaders = shared.groupBy("shingle").agg(F.array(*[F.min_by(member, F.xxhash64("key", F.lit(i))) for i in range(LEADERS)]).alias("leaders"))
+    leaders = leaders.select("shingle", F.explode(F.array_distinct("leaders")).alias("leader"))
     first = (
-        shared.join(leaders, "shingle")
-        .where((F.col("key") != F.col("leader.key")) & fits(F.col("size"), F.col("leader.size")))
-        .select(*pair(F.col("key"), F.col("leader.key")))
+        shared.withColumn("own", member)
+        .join(leaders, "shingle")
+        .where((F.col("own.key") != F.col("leader.key")) & near("own", "leader"))
+        .select(*pairs("own", "leader"))
         .distinct()
     )
+    first = stored(first)
     links = linked(first, docs, keys, percent)
     roots = components(links)
 
     grouped = shared.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     unsettled = grouped.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("shingle")
-    grouped = grouped.join(unsettled, "shingle", "left_semi")
-    grouped = stored(grouped.join(keys.select("key", "parities").dropDuplicates(["key"]), "key"))
+    grouped = stored(grouped.join(unsettled, "shingle", "left_semi"))
     x, y = grouped.alias("x"), grouped.alias("y")
-    differ = sum(F.bit_count(F.col("x.parities")[i].bitwiseXOR(F.col("y.parities")[i])) for i in range(4))
-    near = differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)
     rest = (
-        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & fits(F.col("x.size"), F.col("y.size")) & near)
-        .select(*pair(F.col("x.key"), F.col("y.key")))
+        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & near("x", "y"))
+        .select(*pairs("x", "y"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
     )
