@@ -154,7 +154,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 words = alnum_words(text) if model.languages else []
                 if len(numbers) > 1_000_000:
                     numbers.clear()
-                if new := list(set(words) - numbers.keys()):
+                if new := [w for w in set(words) if w not in numbers]:
                     if len(numbers) + len(new) > len(scores):
                         scores = np.vstack([scores, np.zeros((len(scores) + len(new), len(model.languages)), np.float32)])
                     scores[len(numbers) : len(numbers) + len(new)] = model.scores([w.decode("utf-8", "replace") for w in new])
