@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 
@@ -32,20 +33,41 @@ RANKED_TOGETHER = 200_000
 #: White space to the tokenizer, as opposed to str.split, which also splits at the separators 1C to 1F.
 SPACE = "[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+"
 
+_LATIN = [chr(b) for b in range(256)]
+#: Latin-1 in lower case, with every white space as a space.
+LOWER = bytes(32 if re.fullmatch(SPACE, c) else ord(c.lower()) for c in _LATIN)
+#: Space, "a" for letters and digits, "!" for all else.
+KIND = bytes(32 if re.fullmatch(SPACE, c) else 97 if c.isalnum() else 33 for c in _LATIN)
 
-def _words(text: str | None) -> list[str]:
+
+def _latin(text: str) -> bytes | None:
+    """The text in lower-case Latin-1; None if it has other characters or what may be a special token."""
+    try:
+        return None if "<|" in text else text.encode("latin-1").translate(LOWER)
+    except UnicodeEncodeError:
+        return None
+
+
+def _words(text: str | None) -> list[bytes | str]:
+    """The words of a text, in lower-case Latin-1 where they can be written so.
+
+    Commas and full stops at the end of a word become words, as they are to the tokenizer
+    unless another sign stands before them.
+    """
     if not text:
         return []
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return [w for w in re.split(SPACE, text) if w]
-    return text.split()
+    latin = _latin(text)
+    if latin is None:
+        return [_latin(w) or w for w in re.split(SPACE, text) if w]
+    if b"!! " not in latin.translate(KIND):
+        latin = latin.replace(b", ", b" , ").replace(b". ", b" . ")
+    return latin.split()
 
 
 class _WordIds(dict):
     """Token ids of words without white space, as bytes, remembered for up to a million words.
 
-    Plain Latin letters, perhaps before a comma or full stop, go straight to the merge
-    rules. Any other word takes the tokenizer's whole way.
+    Latin letters go straight to the merge rules. Any other word takes the tokenizer's whole way.
     """
 
     def __init__(self, vocabulary: str):
@@ -55,34 +77,21 @@ class _WordIds(dict):
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
-        self.letters: dict[str, bytes] = {}
         # the merge rules see each byte as a printable character
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.shown = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes | str) -> bytes:
         if len(self) >= 1_000_000:
             self.clear()
-        if word[-1] in ",." and word[:-1].isalpha():
-            ids = self.of_letters(word[:-1]) + self[word[-1]]
+        text = word.decode("latin-1") if isinstance(word, bytes) else word
+        if isinstance(word, bytes) and text.isalpha():
+            shown = text if text.isascii() else text.encode().decode("latin-1").translate(self.shown)
+            ids = [t.id for t in self.model.tokenize(shown)]
         else:
-            ids = self.of_letters(word) if word.isalpha() else self.whole(word)
-        self[word] = ids
-        return ids
-
-    def whole(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def of_letters(self, word: str) -> bytes:
-        if not word.isascii() and max(word) > "\xff":
-            return self.whole(word)
-        word = word.lower()
-        if word not in self.letters:
-            if len(self.letters) >= 1_000_000:
-                self.letters.clear()
-            shown = word if word.isascii() else word.encode().decode("latin-1").translate(self.shown)
-            self.letters[word] = np.array([t.id for t in self.model.tokenize(shown)], "<u4").tobytes()
-        return self.letters[word]
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
