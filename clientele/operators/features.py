@@ -5,10 +5,9 @@ Spark aggregates partially on the map side, so the wholesale account that holds
 a tenth of all lines reaches the shuffle as one partial row per partition, and
 the distinct counts shuffle on (customer, invoice) or (customer, product) keys,
 which spreads that account over many tasks. Money is summed as an exact decimal;
-the heavy-returner filter compares those exact sums. The recency anchor (the
-latest purchase date of all customers) is a scalar subquery, one partial max
-per task over the cleaned purchase lines, so no table-wide value is joined row
-by row.
+the heavy-returner filter compares those exact sums. The aggregates, one row per
+customer, are written once; the recency anchor (the latest purchase date of all
+customers) is their latest day, so that the lines are read only once.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .clean import described_lines, prod_lines
 
 FEATURE_COLUMNS = [
@@ -61,9 +61,9 @@ def _purchase_aggregates(cleaned: DataFrame, purchase_filter: str = "NOT is_retu
     )
 
 
-def _latest_day(lines: DataFrame) -> Column:
-    """The latest date among the given lines, as a scalar subquery (one partial max per task)."""
-    return lines.agg(F.max("day")).scalar()
+def _latest_day(agg: DataFrame) -> Column:
+    """The latest day of all customers, as a scalar subquery over their stored aggregates."""
+    return agg.agg(F.max("last_day")).scalar()
 
 
 def features_from_aggregates(agg: DataFrame, anchor: Column, drop_heavy_returners: bool) -> DataFrame:
@@ -119,10 +119,11 @@ def customer_features(
     ``drop_heavy_returners`` is false. ``anchor`` overrides the recency anchor
     (used when only some customers' lines are given).
     """
-    cleaned = prod_lines(lines)
+    agg = _purchase_aggregates(prod_lines(lines))
     if anchor is None:
-        anchor = _latest_day(cleaned.filter(~F.col("is_return")))
-    out = features_from_aggregates(_purchase_aggregates(cleaned), anchor, drop_heavy_returners)
+        agg = stored(agg)
+        anchor = _latest_day(agg)
+    out = features_from_aggregates(agg, anchor, drop_heavy_returners)
     cols = FEATURE_COLUMNS + (["_low_net", "_high_ratio"] if keep_flags else [])
     return out.select(*cols)
 
@@ -130,8 +131,8 @@ def customer_features(
 def embedding_preset_features(lines: DataFrame) -> DataFrame:
     """Production features where purchase lines count only with a positive quantity."""
     cleaned = prod_lines(lines).filter(F.col("is_return") | (F.col("quantity") > 0))
-    anchor = _latest_day(cleaned.filter(~F.col("is_return")))
-    return features_from_aggregates(_purchase_aggregates(cleaned), anchor, True).select(*FEATURE_COLUMNS)
+    agg = stored(_purchase_aggregates(cleaned))
+    return features_from_aggregates(agg, _latest_day(agg), True).select(*FEATURE_COLUMNS)
 
 
 def rfm_features(lines: DataFrame, with_ticket: bool = False) -> DataFrame:
@@ -143,13 +144,15 @@ def rfm_features(lines: DataFrame, with_ticket: bool = False) -> DataFrame:
     ``with_ticket`` adds the mean line value.
     """
     cleaned = described_lines(lines)
-    agg = cleaned.groupBy("customer_id").agg(
-        F.sum("value").alias("gross_dec"),
-        F.count(F.lit(1)).alias("lines"),
-        F.max("day").alias("last_day"),
-        F.count_distinct("invoice_no").alias("frequency"),
+    agg = stored(
+        cleaned.groupBy("customer_id").agg(
+            F.sum("value").alias("gross_dec"),
+            F.count(F.lit(1)).alias("lines"),
+            F.max("day").alias("last_day"),
+            F.count_distinct("invoice_no").alias("frequency"),
+        )
     )
-    anchor = _latest_day(cleaned)
+    anchor = _latest_day(agg)
     cols = [
         "customer_id",
         F.col("gross_dec").cast("double").alias("gross_revenue"),
@@ -170,8 +173,9 @@ def returns_preset_features(lines: DataFrame) -> DataFrame:
     revenue is 0.
     """
     cleaned = described_lines(lines)
-    buyers = _purchase_aggregates(cleaned).filter(F.col("purchase_lines") > 0)
-    anchor = _latest_day(cleaned.filter(~F.col("is_return")))
+    agg = stored(_purchase_aggregates(cleaned))
+    buyers = agg.filter(F.col("purchase_lines") > 0)
+    anchor = _latest_day(agg)
     gross = F.col("gross_dec").cast("double")
     rv = F.abs(F.coalesce(F.col("return_dec"), F.lit(0).cast("decimal(38,4)"))).cast("double")
     return buyers.select(
