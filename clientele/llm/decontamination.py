@@ -23,7 +23,7 @@ FILTER_BITS = 1 << 25
 #: The benchmark's fingerprints are sent to all executors if they take no more than this.
 BROADCAST_BYTES = 64 << 20
 
-CANDIDATES = "array<struct<hash: bigint, words: string, places: array<int>>>"
+CANDIDATES = "array<struct<hash: bigint, size: int, words: string, places: array<int>>>"
 
 
 def winnow(hashes: np.ndarray, run: int) -> np.ndarray:
@@ -115,8 +115,8 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
                         same = at.reshape(-1, 1)
                     for places in same:
                         first = int(places[0])
-                        found.append((int(grams[first].view(np.int64)), _around(words, first, n, size, "<"), places.tolist()))
-                rows.append((row, doc_id, len(words), [dict(zip(("hash", "words", "places"), x, strict=True)) for x in found]))
+                        found.append((int(grams[first].view(np.int64)), size, _around(words, first, n, size, "<"), places.tolist()))
+                rows.append((row, doc_id, len(words), [dict(zip(("hash", "size", "words", "places"), x, strict=True)) for x in found]))
                 row += 1
             yield pd.DataFrame(rows, columns=["row", "doc_id", "n_words", "found"])
 
@@ -134,7 +134,7 @@ def mark_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
 
     size = marks.agg(F.sum(F.octet_length("words") + 16 * F.size("items") + 40)).first()[0] or 0
     pairs = scanned.select("row", F.inline("found")).withColumnRenamed("words", "around")
-    pairs = pairs.join(F.broadcast(marks) if size <= BROADCAST_BYTES else marks, "hash")
+    pairs = pairs.join(F.broadcast(marks) if size <= BROADCAST_BYTES else marks, ["hash", "size"])
     hits = stored(
         pairs.select("row", "size", "around", "words", "places", "items").mapInPandas(
             extend, "row bigint, places array<int>, items array<string>"

@@ -46,6 +46,15 @@ def test_agrees_with_comparing_all_windows(spark, make_docs):
     assert got == sorted(brute([(r.doc_id, r.text) for r in table.collect()], items))
 
 
+def test_short_item_repeated_in_a_row(spark, make_docs):
+    # made-up texts: the short item is as long as a fingerprint of the long one
+    items = [(0, "tick " * 5), (1, "tick " * 12 + "tock")]
+    docs = ["tick " * n for n in (4, 5, 9, 10, 30)] + ["so " + "tick " * 7 + "tock"]
+    found = mark_benchmark_words(make_docs(docs), spark.createDataFrame(items, "item_id bigint, text string"))
+    got = sorted((r.doc_id, r.n_words, sorted(r.places), r["items"]) for r in found.collect())
+    assert got == sorted(brute(enumerate(docs), items))
+
+
 def test_empty_tables(spark, make_docs):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert mark_benchmark_words(make_docs([]), none).count() == 0
