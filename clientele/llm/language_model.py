@@ -1,9 +1,9 @@
 """Score texts with a bigram language model kept in a log-frequency Bloom filter.
 
 The filter holds each word and word pair once for every step of its count on a logarithmic
-scale. Asking for step after step until one is missing gives back the count, so the whole
-model is one bit array of fixed size that every executor gets. Pairs below the smallest
-count for which the filter has room are left to the words' own probabilities.
+scale. Asking for step after step until one is missing gives back the count, so the frequent
+part of the model is one bit array of fixed size that every executor gets. Words and pairs
+too rare for the filter's room stay in the table of counts and are looked up there by a join.
 """
 
 from __future__ import annotations
@@ -41,15 +41,15 @@ def steps_of(counts: np.ndarray) -> np.ndarray:
     return np.searchsorted(COUNTS, counts, side="right")
 
 
-def least_count(histogram: pd.DataFrame, room: int, cost: np.ndarray) -> tuple[int, int]:
-    """The smallest count so that all items with it or more fit, and the room that is then left.
+def least_count(histogram: pd.DataFrame, room: int, cost: np.ndarray) -> int:
+    """The smallest count so that all items with it or more fit.
 
     `histogram` has the number of items, `items`, with each count, `n`; `cost` is what one of them takes.
     """
     by = np.argsort(-histogram["n"].to_numpy())
     n, taken = histogram["n"].to_numpy()[by], np.cumsum((histogram["items"].to_numpy() * cost)[by])
     fit = int(np.searchsorted(taken, room, side="right"))
-    return (int(n[fit - 1]), room - int(taken[fit - 1])) if fit else (np.iinfo(np.int64).max, room)
+    return int(n[fit - 1]) if fit else np.iinfo(np.int64).max
 
 
 def bit_of(hashes: np.ndarray, step: int, probe: int, part_bits: int) -> np.ndarray:
@@ -63,12 +63,16 @@ def part_of(hashes: np.ndarray) -> np.ndarray:
 
 
 class Filter(NamedTuple):
-    """The bits of all parts, 32 to a number."""
+    """The bits of all parts, 32 to a number, and the count below which items were left out; 0 if none were."""
 
     words: np.ndarray
+    least: int
 
     def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """About how often each item occurred: the middle of the highest step reached without a gap; 0 if none."""
+        """About how often each item occurred: the middle of the highest step reached without a gap.
+
+        0 if there is none, or NaN if the item may have been left out.
+        """
         size = self.words.shape[1] * 32
         found, left = np.zeros(len(hashes)), np.arange(len(hashes))
         for step, count in enumerate(COUNTS):
@@ -80,6 +84,8 @@ class Filter(NamedTuple):
                 break
             following = COUNTS[step + 1] if step + 1 < len(COUNTS) else count
             found[left] = (count + max(count, following - 1)) / 2
+        if self.least:
+            found[found < COUNTS[steps_of(self.least) - 1]] = np.nan
         return found
 
 
@@ -90,6 +96,12 @@ class Model(NamedTuple):
     texts: int
 
 
+def log_probability(before: np.ndarray, own: np.ndarray, together: np.ndarray, smoothed: float) -> np.ndarray:
+    """Log10 probability of words, from the counts of the word before, the word itself and the pair."""
+    together = np.minimum(together, np.minimum(before, own))
+    return np.log10((together + BACKOFF * (own + 0.1) / smoothed) / (before + BACKOFF))
+
+
 def count_grams(docs: DataFrame) -> DataFrame:
     """`hash`, `size` (1 or 2 words) and `n` of every word and pair in the whole texts, counted over all rows.
 
@@ -126,16 +138,13 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
 
 def build_filter(counts: DataFrame, bits: int) -> Filter:
-    """The filter over `hash`, `size`, `n`, with all words and the most frequent pairs that fit into `bits`.
+    """The filter over `hash`, `n`, with the most frequent words and pairs that fit into `bits`.
 
     At most a third of the bits are set, whatever the corpus holds, so that a wrong answer
-    needs `PROBES` of them by chance. If words alone are too many, the rarest go too.
+    needs `PROBES` of them by chance.
     """
-    histogram = counts.groupBy("size", "n").agg(F.count("*").alias("items")).toPandas()
-    room, least = bits // 3 // PROBES, {}
-    for size in (1, 2):
-        own = histogram[histogram["size"] == size]
-        least[size], room = least_count(own, room, steps_of(own["n"].to_numpy()))
+    histogram = counts.groupBy("n").agg(F.count("*").alias("items")).toPandas()
+    least = least_count(histogram, bits // 3 // PROBES, steps_of(histogram["n"].to_numpy()))
     part_bits = bits // PARTS
 
     def fill(part: pd.DataFrame) -> pd.DataFrame:
@@ -148,12 +157,35 @@ def build_filter(counts: DataFrame, bits: int) -> Filter:
         words = np.packbits(full, bitorder="little").tobytes()
         return pd.DataFrame({"part": [int(part_of(hashes[:1])[0])], "words": [words]})
 
-    kept = counts.where(F.col("n") >= F.when(F.col("size") == 1, least[1]).otherwise(least[2]))
-    parts = kept.select("hash", "n").groupBy(F.col("hash").bitwiseAND(F.lit(PARTS - 1))).applyInPandas(fill, "part int, words binary")
+    parts = counts.where(F.col("n") >= least).select("hash", "n").groupBy(F.col("hash").bitwiseAND(F.lit(PARTS - 1))).applyInPandas(fill, "part int, words binary")
     words = np.zeros((PARTS, part_bits // 32), np.uint32)
     for r in parts.toLocalIterator():
         words[r["part"]] = np.frombuffer(r["words"], np.uint32)
-    return Filter(words)
+    return Filter(words, least if (histogram["n"] < least).any() else 0)
+
+
+def add_rare(scored: DataFrame, counts: DataFrame, smoothed: float) -> DataFrame:
+    """`row` and `rest`: the log probabilities of all words that need a count of `hash`, `n`.
+
+    `scored` has the distinct hashes that a row asks for, `sought`, and in `waiting` the three
+    counts of each such word, first those before; -1 - i stands for the count of hash i.
+    """
+    sought = scored.select("row", F.posexplode("sought").alias("place", "hash"))
+    found = sought.join(counts, "hash").groupBy("row").agg(F.collect_list(F.struct("place", "n")).alias("found"))
+    waiting = scored.where(F.size("sought") > 0).select("row", "waiting", F.size("sought").alias("size")).join(found, "row", "left")
+
+    def add(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rest = []
+            for given, size, places, n in zip(batch["waiting"], batch["size"], batch["places"], batch["n"], strict=True):
+                own = np.zeros(size)
+                if places is not None:  # else the model knows none of them
+                    own[places] = n
+                given = np.where(given < 0, own[np.maximum(-1 - given, 0).astype(np.int64)], given)
+                rest.append(log_probability(*given.reshape(3, -1), smoothed).sum())
+            yield pd.DataFrame({"row": batch["row"], "rest": rest})
+
+    return waiting.select("row", "waiting", "size", F.col("found.place").alias("places"), "found.n").mapInPandas(add, "row bigint, rest double")
 
 
 def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFrame:
@@ -161,7 +193,8 @@ def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFr
 
     Returns `doc_id`, `learned`, `n_tokens`, `n_known`, `train_tokens`, `base_score` (words alone,
     with exact counts) and `score` (the model's). Null texts are empty: their end token alone.
-    The filter takes `bits` / 8 bytes on each executor, at every size of the corpus.
+    The filter takes `bits` / 8 bytes on each executor, at every size of the corpus; counts
+    that don't fit are joined to the texts that need them.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", learned.alias("learned"))
@@ -172,7 +205,7 @@ def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFr
     model = Model(build_filter(counts, bits), totals["tokens"] or 0, totals["distinct"], texts)
 
     histogram = words.groupBy("n").agg(F.count("*").alias("items")).toPandas()
-    least, _ = least_count(histogram, FREQUENT, np.ones(len(histogram), np.int64))
+    least = least_count(histogram, FREQUENT, np.ones(len(histogram), np.int64))
     frequent = words.where(F.col("n") >= least).toPandas().sort_values("hash")
     sent = spark.sparkContext.broadcast((model, frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
 
@@ -193,31 +226,39 @@ def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFr
                 values, value_of = np.unique(tokens, return_inverse=True)
                 about = model.filter.counts(values)
                 about[values == end[0]] = model.texts
-                own = (about[value_of[1:]] + 0.1) / smoothed
-                before = about[value_of[:-1]]
-                together = np.minimum(model.filter.counts(pairs)[pair_of], np.minimum(before, about[value_of[1:]]))
-                score = np.add.reduceat(np.log10((together + BACKOFF * own) / (before + BACKOFF)), starts)
+                given = np.stack([about[value_of[:-1]], about[value_of[1:]], model.filter.counts(pairs)[pair_of]])
+                score = log_probability(*given, smoothed)
+                waits = np.isnan(score)
 
                 signed = values.view(np.int64)
                 place = np.minimum(np.searchsorted(exact, signed), max(0, len(exact) - 1))
                 listed = exact[place] == signed if len(exact) else np.zeros(len(values), bool)
                 plain = np.where(listed, np.log10(np.where(listed, exact_counts[place] if len(exact) else 0, 0) + 0.1), 0.0)
                 words, common = value_of[1:], listed[value_of[1:]]
-                rare, rare_n = [], []
+                rare, rare_n, sought, waiting = [], [], [], []
                 for a, b in zip(starts, [*starts[1:], len(words)], strict=True):
                     some, n = np.unique(signed[words[a:b][~common[a:b]]], return_counts=True)
                     rare.append(some)
                     rare_n.append(n)
+                    at = a + np.flatnonzero(waits[a:b])
+                    counts_of = given[:, at].ravel()
+                    missing = np.isnan(counts_of)
+                    asked = np.concatenate([signed[value_of[at]], signed[value_of[at + 1]], pairs.view(np.int64)[pair_of[at]]])
+                    some, place = np.unique(asked[missing], return_inverse=True)
+                    counts_of[missing] = -1 - place
+                    sought.append(some)
+                    waiting.append(counts_of)
                 yield pd.DataFrame(
                     {
                         "row": np.arange(row, row + len(part)), "doc_id": part["doc_id"].to_numpy(), "learned": part["learned"].to_numpy(),
                         "n_tokens": [len(t) for t in texts], "known": np.add.reduceat(common.astype(np.int64), starts),
-                        "plain": np.add.reduceat(plain[words], starts), "score": score, "rare": rare, "rare_n": rare_n,
+                        "plain": np.add.reduceat(plain[words], starts), "score": np.add.reduceat(np.where(waits, 0.0, score), starts),
+                        "rare": rare, "rare_n": rare_n, "sought": sought, "waiting": waiting,
                     }
                 )
                 row += len(part)
 
-    schema = "row bigint, doc_id bigint, learned boolean, n_tokens bigint, known bigint, plain double, score double, rare array<bigint>, rare_n array<bigint>"
+    schema = "row bigint, doc_id bigint, learned boolean, n_tokens bigint, known bigint, plain double, score double, rare array<bigint>, rare_n array<bigint>, sought array<bigint>, waiting array<double>"
     text = docs.select("doc_id", "learned", F.col("text").cast("binary").alias("text"))
     scored = stored(text.mapInPandas(scan, schema))
     rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("hash"), F.col("rare_n").alias("times"))))
@@ -228,15 +269,19 @@ def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFr
     )
     known = F.col("known") + F.coalesce("found", F.lit(0))
     unknown = (F.col("n_tokens") - known) * F.log10(F.lit(0.1))
-    smoothed = F.log10(F.lit(model.tokens + 0.1 * (model.distinct + 1)))
+    smoothed, score = model.tokens + 0.1 * (model.distinct + 1), F.col("score")
+    if model.filter.least:
+        left_out = counts.where(F.col("n") < model.filter.least).select("hash", "n")
+        scored = scored.join(add_rare(scored, left_out, smoothed), "row", "left")
+        score += F.coalesce("rest", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "learned",
         "n_tokens",
         known.alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("plain") + F.coalesce("more", F.lit(0.0)) + unknown - F.col("n_tokens") * smoothed).alias("base_score"),
-        "score",
+        (F.col("plain") + F.coalesce("more", F.lit(0.0)) + unknown - F.col("n_tokens") * F.log10(F.lit(smoothed))).alias("base_score"),
+        score.alias("score"),
     )
 
 

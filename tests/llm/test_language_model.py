@@ -1,4 +1,6 @@
+import itertools
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -52,6 +54,22 @@ def test_known_phrases_score_higher_than_their_words(spark, make_docs):
     assert score_texts(make_docs([]), F.lit(True), bits=1 << 20).count() == 0
 
 
+@pytest.mark.parametrize("bits", [1 << 14, 1 << 22])
+def test_every_pair_counts_whatever_the_filter_holds(spark, make_docs, bits):
+    # made-up texts: most words and pairs are rare, and the smaller filters have no room for these
+    rng = random.Random(3)
+    phrases = [" ".join(f"w{rng.randint(0, 900)}" for _ in range(6)) for _ in range(300)]
+    texts = [" ".join(rng.choices(phrases, k=rng.randint(1, 6))) for _ in range(300)] + ["", "none of these", "w1 unseen w2"]
+    known = [tokens(t) for t in texts[:250]]
+    words = Counter(itertools.chain(*known))
+    pairs = Counter(p for t in known for p in itertools.pairwise(["\n", *t]))
+    smoothed = sum(words.values()) + 0.1 * (len(words) + 1)
+    chance = lambda a, b: (pairs[a, b] + 20 * (words[b] + 0.1) / smoothed) / (words[a] + 20)
+    expected = [sum(math.log10(chance(a, b)) for a, b in itertools.pairwise(["\n", *tokens(t)])) for t in texts]
+    rows = sorted(score_texts(make_docs(texts), F.col("doc_id") < 250, bits).collect())
+    assert np.allclose([r.score for r in rows], expected, rtol=0.04)  # the filter rounds larger counts
+
+
 def test_small_counts_are_kept_exactly():
     assert COUNTS[:4].tolist() == [1, 2, 3, 4] and (np.diff(COUNTS) > 0).all()
 
