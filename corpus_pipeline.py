@@ -36,7 +36,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Without texts that are null or have no letter."""
-    return without(docs, identify_languages(docs, learn_languages(docs)).where(F.col("lang_pred") == UNKNOWN))
+    model = learn_languages(docs)
+    if not model.languages:  # texts with letters are unknown then, too
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return without(docs, identify_languages(docs, model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_known_languages, run
 from clientele.llm.decontamination import mark_benchmark_words
 from clientele.llm.similarity_join import group_similar
 
@@ -21,5 +21,10 @@ def test_each_stage_keeps_whole_rows_and_takes_effect(spark, odd):
     assert marked.where("size(places) > 0").count() == 0
 
 
+def test_texts_stay_where_no_language_is_known(spark, make_docs):
+    docs = make_docs(["some words", None, "", "12 - 7 !", "слова", "日本"])
+    assert sorted(r.doc_id for r in keep_known_languages(spark, docs, "").collect()) == [0, 4, 5]
+
+
 def test_runs_end_to_end(spark, small):
     assert {"doc_id", "sequence_id", "offset"} <= set(run(spark, small).columns)
