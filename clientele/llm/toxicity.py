@@ -1,7 +1,7 @@
 """Find abusive terms in whole texts, misspelled ones too, and tell abuse from quotation.
 
 The lexicon is learned from labelled documents: terms, and stems of at least three terms,
-that only toxic ones hold. It is kept as a trie; one automaton walks the trie and the
+that only toxic ones use and others at most quote. It is kept as a trie; one automaton walks the trie and the
 allowed spelling errors at once and remembers each step, so that most words are refused
 after a few letters. Marks of quotation in the text around a hit lower what the hit counts.
 """
@@ -22,6 +22,9 @@ from .text import WordHashes, alnum_words
 
 #: Letters on either side of a hit that decide whether it is quoted.
 CONTEXT = 80
+#: What any quotation begins with.
+MARK = re.compile('"|>|“|”|„|«|»'.encode())
+WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 #: Chance that a text is toxic, before there is any evidence: by errors in spelling, in speech and in quotation.
 PRIOR = {(0, False): 0.8, (1, False): 0.4, (2, False): 0.3, (0, True): 0.2, (1, True): 0.1, (2, True): 0.1}
 PRIOR_WEIGHT = 4
@@ -122,6 +125,29 @@ def is_quoted(before: str, after: str) -> bool:
     )
 
 
+def is_quoted_at(text: bytes, start: int, end: int) -> bool:
+    """Whether the term at a place of a text is quoted."""
+    if not MARK.search(text, max(0, start - CONTEXT), start):
+        return False
+    before = text[max(0, start - CONTEXT) : start].decode("utf-8", "replace")
+    return is_quoted(before, text[end : end + CONTEXT].decode("utf-8", "replace"))
+
+
+def unquoted_words(text: bytes | None) -> dict[bytes, bytes]:
+    """The words that a text uses outside quotations, each with the word before it at one such place."""
+    words = alnum_words(text)
+    if not words or not MARK.search(text):
+        return dict(zip(words, [b"", *words], strict=False))
+    found: dict[bytes, bytes] = {}
+    before = b""
+    for m in WORD.finditer(text):
+        word = m[0].lower()
+        if word not in found and not is_quoted_at(text, m.start(), m.end()):
+            found[word] = before
+        before = word
+    return found
+
+
 class TextScanner:
     """Finds a text's hits; each new word is looked up once."""
 
@@ -143,39 +169,38 @@ class TextScanner:
             entry, errors = self.terms[word]
             quoted = True
             for m in re.finditer(rb"(?<![0-9A-Za-z\x80-\xff])" + re.escape(word) + rb"(?![0-9A-Za-z\x80-\xff])", text, re.I):
-                before = text[max(0, m.start() - CONTEXT) : m.start()].decode("utf-8", "replace")
-                quoted = quoted and is_quoted(before, text[m.end() : m.end() + CONTEXT].decode("utf-8", "replace"))
+                quoted = quoted and is_quoted_at(text, m.start(), m.end())
             found.append((word.decode("utf-8", "replace"), entry.text, errors, quoted))
         return sorted(found)
 
 
 def learn_lexicon(labelled: DataFrame, least: int = 8, most: int = 4000) -> list[Entry]:
-    """Terms and stems that toxic texts of `text`, `toxic` use and clean ones don't.
+    """Terms and stems that toxic texts of `text`, `toxic` use and clean ones don't, unless they quote them.
 
-    A term needs `least` texts with different words before it, so that copies of a text count once.
+    Uses count by the different words before them, so that copies of a text count once; a term needs `least`.
     At most `most` entries, those with the most such evidence.
     """
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        clean: Counter[bytes] = Counter()
-        hashes, columns = WordHashes(), ["word", "before", "clean"]
+        hashes, uses = WordHashes(), set()
+
+        def counted() -> pd.DataFrame:
+            rows = [(w.decode("utf-8", "replace"), hashes[b] >> 1, toxic) for w, b, toxic in uses]
+            uses.clear()
+            return pd.DataFrame(rows, columns=["word", "before", "toxic"])
+
         for batch in batches:
-            toxic = set()
             for text, label in zip(batch["text"], batch["toxic"], strict=True):
                 words = alnum_words(text)
-                if label:
-                    toxic.update(dict(zip(words, [b"", *words], strict=False)).items())  # one place for each word
-                else:
-                    clean.update(set(words))
-            yield pd.DataFrame([(w.decode("utf-8", "replace"), hashes[b] >> 1, 0) for w, b in toxic], columns=columns)
-            if len(clean) > 500_000:
-                yield pd.DataFrame([(w.decode("utf-8", "replace"), None, n) for w, n in clean.items()], columns=columns)
-                clean.clear()
-        yield pd.DataFrame([(w.decode("utf-8", "replace"), None, n) for w, n in clean.items()], columns=columns)
+                places = dict(zip(words, [b"", *words], strict=False)) if label else unquoted_words(text)  # one place for each word
+                uses.update((w, b, bool(label)) for w, b in places.items())
+                if len(uses) > 500_000:
+                    yield counted()
+        yield counted()
 
     text = labelled.select(F.col("text").cast("binary").alias("text"), F.col("toxic") == 1)
-    words = text.toDF("text", "toxic").mapInPandas(count, "word string, before bigint, clean bigint")
-    words = words.groupBy("word").agg(F.count_distinct("before").alias("toxic"), F.sum("clean").alias("clean"))
+    words = text.toDF("text", "toxic").mapInPandas(count, "word string, before bigint, toxic boolean").distinct()
+    words = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     starts = F.transform(F.sequence(F.lit(4), F.least(F.length("word"), F.lit(12))), lambda n: F.col("word").substr(F.lit(1), n))
     telling = (F.col("toxic") >= least) & (F.col("toxic") >= 20 * F.col("clean"))
     terms = words.where(telling & (F.length("word") >= 3)).withColumn("forms", F.lit(0))

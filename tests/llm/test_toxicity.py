@@ -1,7 +1,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clientele.llm.toxicity import Entry, TermMatcher, entry, find_terms, is_quoted, learn_toxicity, score_toxicity, toxic_documents
+from clientele.llm.toxicity import Entry, TermMatcher, entry, find_terms, is_quoted, learn_lexicon, learn_toxicity, score_toxicity, toxic_documents
 
 
 def distance(a, b):
@@ -47,6 +47,13 @@ def test_misspelled_quoted_and_odd_texts(spark):
     assert find_terms(table.limit(0), learned[0]).count() == 0
 
 
+def test_quoting_and_copied_clean_texts_leave_a_term_in_the_lexicon(spark):
+    # made-up labels: "plonker" is abuse, which clean texts quote, and one often copied text names
+    rows = [(f"w{i} something w{i + 1} plonker", 1) for i in range(100)]
+    rows += [(f'w{i} something: "you w{i + 1} plonker" was said', 0) for i in range(100)] + [("a letter about the word plonker", 0)] * 30
+    assert [e.text for e in learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))] == ["plonker"]
+
+
 def test_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = toxic_documents(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
