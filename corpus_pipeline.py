@@ -16,8 +16,9 @@ from clientele.llm.decontamination import mark_benchmark_words
 from clientele.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from clientele.llm.packing import pack_documents
 from clientele.llm.similarity_join import group_similar
-from clientele.llm.tables import documents, labels, stored
+from clientele.llm.tables import documents, labels
 from clientele.llm.toxicity import learn_toxicity, score_toxicity
+from clientele.session import stored
 from clientele.sources.tables import read_table
 
 #: Documents with at least this toxicity score go.
