@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import documents, split_of, stored
+from ..session import stored
+from .tables import documents, split_of
 from .text import WordHashes, mix, ngram_hashes, spaced_words
 
 #: Counts grow by this factor from step to step.

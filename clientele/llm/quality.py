@@ -14,7 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import documents, labels, split_of, stored
+from ..session import stored
+from .tables import documents, labels, split_of
 
 FEATURES = [
     "words", "word_length", "capitals", "digits", "stops", "symbols", "lines", "distinct_words", "repeated_words",

@@ -1,13 +1,10 @@
-"""Input tables, training splits and intermediate tables of the corpus jobs."""
+"""Input tables and training splits of the corpus jobs."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
 
 
@@ -24,17 +21,6 @@ def split_of(key: Column, parts: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % parts
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """The same rows, written once to the shared checkpoint folder and read back.
-
-    Later steps then neither repeat the work nor depend on an executor that may be lost.
-    """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def training_rows(rows: DataFrame, key: str, most: int, held_out: int = 2) -> DataFrame:
     """About `most` rows at most, chosen by a hash of their key, without the held-out quarter of all keys."""
     rows = rows.where(split_of(F.col(key), 4) != held_out)
