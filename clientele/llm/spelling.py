@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from operator import ne
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -65,19 +66,21 @@ def letter_counts(word: str) -> list[int]:
 
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether exactly one inserted, deleted or replaced letter turns one word into the other."""
+    if len(a) == len(b):
+        return sum(map(ne, a, b)) == 1
     if len(a) > len(b):
         a, b = b, a
-    if len(b) - len(a) > 1 or a == b:
-        return False
-    at = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
-    return a[at + (len(a) == len(b)) :] == b[at + 1 :]
+    at = 0
+    while at < len(a) and a[at] == b[at]:
+        at += 1
+    return a[at:] == b[at + 1 :]
 
 
 class CountTrie:
     """Words by the number of their letters in one group after the other."""
 
     def __init__(self, words: Iterable[str]):
-        self.root = {}
+        self.root, self.reached = {}, {}
         for word in words:
             node = self.root
             counts = letter_counts(word)
@@ -85,20 +88,30 @@ class CountTrie:
                 node = node.setdefault(n, {})
             node.setdefault(counts[-1], []).append(word)
 
-    def near(self, word: str) -> list[str]:
-        """All words one edit away."""
-        counts, found, open_nodes = letter_counts(word), [], [(self.root, 0, True, True)]
+    def reach(self, counts: tuple[int, ...], surplus: bool, deficit: bool) -> list[str]:
+        """Words whose letter counts lie above the given ones by one at most, if a surplus is allowed, and below them likewise."""
+        found, open_nodes = [], [(self.root, 0, surplus, deficit)]
         while open_nodes:
             node, level, surplus, deficit = open_nodes.pop()
             if level == GROUPS:
-                found += [w for w in node if one_edit_apart(word, w)]
+                found += node
                 continue
             n = counts[level]
-            for count, more, fewer in ((n, surplus, deficit), (n + 1, False, deficit), (n - 1, surplus, False)):
-                if (count <= n or surplus) and (count >= n or deficit) and count in node:
-                    open_nodes.append((node[count], level + 1, more, fewer))
+            if n in node:
+                open_nodes.append((node[n], level + 1, surplus, deficit))
+            if surplus and n + 1 in node:
+                open_nodes.append((node[n + 1], level + 1, False, deficit))
+            if deficit and n - 1 in node:
+                open_nodes.append((node[n - 1], level + 1, surplus, False))
         return found
 
+    def near(self, word: str, surplus: bool = True, deficit: bool = True) -> list[str]:
+        """All words one edit away; without a surplus or deficit, no longer or shorter ones."""
+        key = (tuple(letter_counts(word)), surplus, deficit)
+        if key not in self.reached:  # words of the same letters take the same way
+            self.reached[key] = self.reach(*key)
+        return [w for w in self.reached[key] if one_edit_apart(word, w)]
+
 
 def halves(word: Column) -> Column:
     """The halves by which a word meets all near ones: those of the shorter word of a pair, for either role."""
@@ -122,17 +135,24 @@ def near_words(words: DataFrame) -> DataFrame:
         place, held = None, {}
 
         def found() -> Iterator[tuple]:
-            if place is None or len(held) < 2:
+            if len(held) < 2:
                 return
-            shorter, last, _ = place
-            half, trie = shorter // 2, CountTrie(held)
-            for word, n in held.items():
-                near = [w for w in trie.near(word) if min(len(w), len(word)) == shorter]
+            shorter, last, letters = place
+            trie = CountTrie(w for w in held if len(w) == shorter)
+            near = {w: [] for w in held}
+            for word in held:
+                if len(word) == shorter:
+                    near[word] += trie.near(word)
+                else:
+                    for w in trie.near(word, surplus=False):
+                        near[word].append(w)
+                        near[w].append(word)
+            for word, others in near.items():
                 if last:  # words that share their first half too have met there
-                    near = [w for w in near if w[:half] != word[:half]]
-                if near:
-                    form = min(near, key=lambda w: (-held[w], w))
-                    yield word, n, len(near), form, held[form]
+                    others = [w for w in others if w[: len(letters)] != word[: len(letters)]]
+                if others:
+                    form = min(others, key=lambda w: (-held[w], w))
+                    yield word, held[word], len(others), form, held[form]
 
         for batch in batches:
             rows = []
