@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from ..functions.codes import is_digit_code, is_return
-from ..functions.dates import require_day_text
+from ..functions.dates import parse_day_text, require_day_text
 from ..functions.numeric import line_value
 
 
@@ -53,3 +53,18 @@ def annotate(lines: DataFrame) -> DataFrame:
             "value": line_value(F.col("quantity"), F.col("unit_price")),
         }
     )
+
+
+def dated(lines: DataFrame, after: Column | None = None, until: Column | None = None) -> DataFrame:
+    """Lines dated later than ``after`` and no later than ``until``; none if a given bound is null.
+
+    Apply it before the cleaning rules. Spark may look at a filter's dates before it drops the lines that the
+    rules drop, and those may have dates that aren't real; here such dates don't fail the job, but lie outside.
+    """
+    typed = isinstance(lines.schema["invoice_date"].dataType, DateType)
+    day = F.col("invoice_date") if typed else parse_day_text(F.col("invoice_date"))
+    if after is not None:
+        lines = lines.where(day > after)
+    if until is not None:
+        lines = lines.where(day <= until)
+    return lines

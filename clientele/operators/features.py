@@ -12,7 +12,7 @@ customers) is their latest day, so that the lines are read only once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
@@ -66,13 +66,14 @@ def _latest_day(agg: DataFrame) -> Column:
     return agg.agg(F.max("last_day")).scalar()
 
 
-def features_from_aggregates(agg: DataFrame, anchor: Column, drop_heavy_returners: bool) -> DataFrame:
-    """The seventeen features from per-customer aggregates and a recency anchor (a date column)."""
+def features_from_aggregates(agg: DataFrame, anchor: Column, drop_heavy_returners: bool, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The seventeen features from per-customer aggregates and a recency anchor (a date column); `keep` names further columns."""
     buyers = agg.filter(F.col("purchase_lines") > 0)
     gross = F.col("gross_dec").cast("double")
     lifetime = F.datediff("last_day", "first_day")
     rv_dec = F.abs(F.coalesce(F.col("return_dec"), F.lit(0).cast("decimal(38,4)")))
     out = buyers.select(
+        *keep,
         "customer_id",
         gross.alias("gross_revenue"),
         F.datediff(anchor, F.col("last_day")).alias("recency_days"),
@@ -128,6 +129,52 @@ def customer_features(
     return out.select(*cols)
 
 
+def monthly_features(cleaned: DataFrame) -> DataFrame:
+    """The production features at the end of every month that has a cleaned line, with `run` (from 0) and `run_month`.
+
+    Each month's changes are aggregated once, with every invoice and product counted in the month
+    in which a customer's line first names it; running totals of the changes then give the state
+    at each month's end, so that no line is read again for a later month.
+    """
+    lines = cleaned.withColumn("month", F.trunc("day", "month"))
+    bought = "FILTER (WHERE NOT is_return)"
+    own = lines.groupBy("customer_id", "month").agg(
+        F.expr(f"count(1) {bought}").alias("purchase_lines"),
+        F.expr(f"sum(value) {bought}").alias("gross_dec"),
+        F.expr(f"sum(quantity) {bought}").alias("total_items"),
+        F.expr(f"min(day) {bought}").alias("first_day"),
+        F.expr(f"max(day) {bought}").alias("last_day"),
+        F.expr("sum(value) FILTER (WHERE is_return)").alias("return_dec"),
+    )
+    invoices = lines.groupBy("customer_id", "invoice_no", "is_return").agg(F.min("month").alias("month"))
+    invoices = invoices.groupBy("customer_id", "month").agg(
+        F.count_if(~F.col("is_return")).alias("frequency"), F.count_if("is_return").alias("return_orders")
+    )
+    products = lines.where("not is_return").groupBy("customer_id", "stock_code").agg(F.min("month").alias("month"))
+    products = products.groupBy("customer_id", "month").agg(F.count("*").alias("unique_products"))
+    sums = ["purchase_lines", "gross_dec", "total_items", "return_dec", "frequency", "return_orders", "unique_products"]
+    both = own.unionByName(invoices, allowMissingColumns=True).unionByName(products, allowMissingColumns=True)
+    changes = stored(
+        both.groupBy("customer_id", "month").agg(
+            *[F.sum(c).cast(both.schema[c].dataType).alias(c) for c in sums], F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+        )
+    )
+    by_month = Window.orderBy("month")  # one row for each month
+    runs = changes.groupBy("month").agg(F.max("last_day").alias("last_day")).select(
+        F.col("month").alias("run_month"), (F.row_number().over(by_month) - 1).alias("run"), F.max("last_day").over(by_month).alias("anchor")
+    )
+    months = [F.struct(*[F.lit(r[c]).cast(t).alias(c) for c, t in (("run", "int"), ("run_month", "date"), ("anchor", "date"))]) for r in runs.collect() or [dict.fromkeys(runs.columns)]]
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    states = changes.select(
+        "customer_id", "month", F.lead("month").over(so_far).alias("until"),
+        *[F.coalesce(F.sum(c).over(so_far).cast(both.schema[c].dataType), F.lit(0) if c in sums[4:] else F.lit(None)).alias(c) for c in sums],
+        F.min("first_day").over(so_far).alias("first_day"), F.max("last_day").over(so_far).alias("last_day"),
+    )
+    lasting = F.filter(F.array(*months), lambda r: (r["run_month"] >= F.col("month")) & (F.col("until").isNull() | (r["run_month"] < F.col("until"))))
+    states = states.select("*", F.inline(lasting))
+    return features_from_aggregates(states, F.col("anchor"), True, keep=("run", "run_month")).select("run", "run_month", *FEATURE_COLUMNS)
+
+
 def embedding_preset_features(lines: DataFrame) -> DataFrame:
     """Production features where purchase lines count only with a positive quantity."""
     cleaned = prod_lines(lines).filter(F.col("is_return") | (F.col("quantity") > 0))
@@ -216,8 +263,6 @@ def purchase_gaps(lines: DataFrame) -> DataFrame:
     takes the previous date holds at most one row per calendar day per customer,
     however many lines a large account has.
     """
-    from pyspark.sql import Window
-
     per_day = (
         prod_lines(lines)
         .filter(~F.col("is_return"))

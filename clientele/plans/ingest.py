@@ -11,9 +11,10 @@ from ..functions.codes import is_return
 from ..functions.dates import parse_day_text
 from ..operators import features as feat
 from ..operators.clean import prod_kept
-from ..session import path_exists
+from ..session import path_exists, stored
 from ..sources import exports
 from ..sources.tables import INVOICE_COLUMNS, export_files, invoice_lines
+from .model import segment_scorer
 from .workspace import job_dir
 
 # Files parsed per incremental batch.
@@ -34,6 +35,27 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/lines")
 
 
+def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name` and `content` of one CSV file or of all files in a folder; files with the same bytes are read as one.
+
+    A path that is missing or can't be read fails the job.
+    """
+    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), "content")
+    once = files.groupBy(F.sha2("content", 256).alias("sha")).agg(F.min("file_name").alias("file_name")).select("file_name")
+    return files.join(once, "file_name", "left_semi")
+
+
+def score_csv_exports(spark: SparkSession, path: str, model_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """What is each customer in these CSV exports worth, and in which segment? From the files at a path alone.
+
+    `model_dir` holds the saved model's tables. Broken lines go to a table in `quarantine_dir`
+    with their file, line number and reason.
+    """
+    parsed = stored(exports.parse_export_files(read_export_folder(spark, path)))
+    exports.quarantine(parsed).write.mode("overwrite").parquet(quarantine_dir or job_dir(spark, "export_quarantine", path))
+    return segment_scorer(spark, model_dir)(feat.customer_features(exports.typed_lines(parsed)))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 

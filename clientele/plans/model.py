@@ -3,7 +3,8 @@ and the k-means based presets and sweeps."""
 
 from __future__ import annotations
 
-import numpy as np
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
@@ -94,11 +95,15 @@ def _score(features: DataFrame, stats: dict, cents_df: DataFrame) -> DataFrame:
     return z.select(*features.columns, label.alias("cluster"))
 
 
+def segment_scorer(spark: SparkSession, data_dir: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds the cluster of the saved model to customers with its five inputs; nothing is refitted."""
+    stats, centers = scaling.collect_stats(scaler_stats(spark, data_dir)), centroids(spark, data_dir)
+    return lambda features: _score(features, stats, centers)
+
+
 def scored_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's features plus its cluster from the saved scaler and centroids."""
-    f = feat.customer_features(invoice_lines(spark, data_dir))
-    stats = scaling.collect_stats(scaler_stats(spark, data_dir))
-    return _score(f, stats, centroids(spark, data_dir))
+    return segment_scorer(spark, data_dir)(feat.customer_features(invoice_lines(spark, data_dir)))
 
 
 def score_and_publish_segments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -248,10 +253,43 @@ def segment_returns(spark: SparkSession, data_dir: str, k: int = 6, seed: int =
     return lab.join(F.broadcast(ranked), "cluster").select("customer_id", "cluster", "score", "position")
 
 
+#: Names of the three best clusters of the returns preset.
+RETURNS_TIERS = ["Rankers", "Fortes Candidatos", "Consideráveis"]
+
+
+def profile_returns_clusters(features: DataFrame, segmented: DataFrame) -> DataFrame:
+    """Size, revenue, behaviour and tier of each cluster of `segmented`, from its customers' returns-preset features."""
+    profile = features.join(segmented, "customer_id").groupBy("cluster", "score", "position").agg(
+        F.count("*").alias("customer_count"),
+        F.sum("gross_revenue").alias("total"),
+        *[F.avg(c).alias(f"avg_{c.removesuffix('_days')}") for c in ("gross_revenue", "recency_days", "frequency", "avg_ticket", "return_rate")],
+    )
+    everyone = F.sum("total").over(Window.partitionBy())  # one row for each cluster
+    tier = F.element_at(F.array(*[F.lit(t) for t in RETURNS_TIERS]), F.least("position", F.lit(len(RETURNS_TIERS) - 1)) + 1)
+    return profile.select(
+        "cluster",
+        "customer_count",
+        round_half_even(F.col("total")).alias("total_gross_revenue"),
+        round_half_even(F.col("avg_gross_revenue")).alias("avg_gross_revenue"),
+        round_half_even(F.col("avg_recency")).alias("avg_recency_days"),
+        round_half_even(F.col("avg_frequency")).alias("avg_frequency"),
+        round_half_even(F.col("avg_avg_ticket")).alias("avg_ticket"),
+        round_half_even(F.col("avg_return_rate")).alias("avg_return_rate"),
+        round_half_even(100 * F.try_divide(F.col("total"), everyone)).alias("perc_revenue"),
+        "score",
+        "position",
+        F.when(F.col("position") < len(RETURNS_TIERS), tier).alias("tier"),
+    )
+
+
+def returns_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which groups of the returns preset are candidates for the programme?"""
+    return profile_returns_clusters(feat.returns_preset_features(invoice_lines(spark, data_dir)), segment_returns(spark, data_dir))
+
+
 def _z_with_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population z-scores of the feature table with each customer's cluster from the saved model."""
-    z = standardize_features(spark, data_dir)
-    return z.join(scored_segments(spark, data_dir).select("customer_id", "cluster"), "customer_id")
+    return scaling.standardize(scored_segments(spark, data_dir), MODEL_FEATURES, ["customer_id", "cluster"])
 
 
 def silhouette_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +305,7 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import silhouette
 
     s = silhouette.silhouette_samples(_z_with_saved_clusters(spark, data_dir), Z_COLUMNS, ["cluster"])
-    return silhouette.silhouette_scores(s).select("silhouette", "customers", "clusters")
+    return silhouette.mean_silhouette(s)
 
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import report, segments
+from ..operators.features import FEATURE_COLUMNS
+from ..sources.publish import publish_typed
 from .model import SCORED_CTE, scored_segments
+from .workspace import job_dir
 
 
 def _seg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +121,24 @@ def relative_to_others(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.relative_to_others(_flagged(spark, data_dir))
 
 
+#: The published segment table's columns; a caller may declare other types.
+PUBLISHED_TYPES = {
+    c: "bigint" if c in {"customer_id", "recency_days", "frequency", "customer_lifetime_days", "total_items", "unique_products", "return_orders"} else "double"
+    for c in FEATURE_COLUMNS
+} | {"cluster": "bigint", "is_champion": "bigint"}
+
+
+def publish_typed_segments(
+    spark: SparkSession, data_dir: str, column_types: dict[str, str] | None = None, table: str = "customer_segments", location: str | None = None
+) -> DataFrame:
+    """Replace the published segment table by one with declared column types, and read it back.
+
+    `column_types` names all or some columns; the others keep their usual type. Champions are 1, others 0.
+    """
+    location = location or job_dir(spark, "typed_segments", data_dir)
+    return publish_typed(_flagged(spark, data_dir), table, PUBLISHED_TYPES | (column_types or {}), location)
+
+
 # Reference SQL: scored customers, cluster profile, ranking and champion flag.
 _PROFILE = SCORED_CTE + r""",
 prof AS (
@@ -159,6 +180,8 @@ flagged AS (
     SELECT s.*, s.cluster = (SELECT cluster FROM ranked WHERE position = 0) AS is_champion FROM scored s
 )"""
 
+CHAMPIONS_CTE = _PROFILE
+
 CLUSTER_PROFILE_SQL = _PROFILE + "\nSELECT * FROM profile"
 
 RANK_CLUSTERS_SQL = _PROFILE + "\nSELECT * FROM ranked"
@@ -178,6 +201,8 @@ SELECT * FROM (
 
 FLAG_CHAMPIONS_SQL = _PROFILE + "\nSELECT customer_id, cluster, is_champion FROM flagged"
 
+PUBLISH_TYPED_SEGMENTS_SQL = _PROFILE + "\nSELECT " + ", ".join(f"CAST({c} AS {t}) AS {c}" for c, t in PUBLISHED_TYPES.items()) + " FROM flagged"
+
 PARTICIPANTS_SQL = _PROFILE + "\nSELECT customer_id, CASE WHEN is_champion THEN 'Sim' ELSE 'Não' END AS is_ranker FROM flagged"
 
 PROGRAM_SIZE_SQL = _PROFILE + r"""

@@ -9,13 +9,10 @@ resumes where the last run stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..operators import kmeans, scaling
-from ..sources import model_store
-from ..sources.tables import centroids, scaler_stats, table_path
+from ..sources.tables import table_path
 from ..streaming import features_stream, quality_stream
-from .model import MODEL_FEATURES, Z_COLUMNS
+from .model import segment_scorer
 from .workspace import job_dir
 
 
@@ -27,23 +24,12 @@ def customer_features_stream(spark: SparkSession, data_dir: str, store: str | No
     return features_stream.current_table(spark, store)
 
 
-def segment_scorer(spark: SparkSession, data_dir: str):
-    """Nearest-centroid scoring with the saved scaler and centroids, as column expressions."""
-    stats = scaling.collect_stats(scaler_stats(spark, data_dir))
-    numbers, centers = model_store.centers_from(centroids(spark, data_dir), MODEL_FEATURES)
-
-    def score(features: DataFrame) -> DataFrame:
-        z = scaling.standardize_with(features, stats, MODEL_FEATURES, features.columns)
-        idx = kmeans.nearest_center(Z_COLUMNS, centers)
-        label = F.element_at(F.array(*[F.lit(n) for n in numbers]), idx + 1).cast("int")
-        return z.select(*features.columns, label.alias("cluster"))
-
-    return score
-
-
 def score_segments_stream(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Each customer's current segment from the saved model, kept up to date as lines stream in."""
-    store = store or job_dir(spark, "segments_stream", data_dir)
+    """Each customer's current segment from the saved model, kept up to date as lines stream in.
+
+    A changed model starts anew, so that all customers are scored with the same one.
+    """
+    store = store or job_dir(spark, "segments_stream", data_dir, "scaler_stats", "centroids")
     lines = features_stream.invoice_line_stream(spark, table_path(data_dir, "invoice_lines"))
     features_stream.run_feature_stream(lines, store, scorer=segment_scorer(spark, data_dir)).awaitTermination()
     return features_stream.current_table(spark, store)

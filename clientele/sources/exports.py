@@ -30,8 +30,9 @@ TYPED_SCHEMA = (
     "quantity bigint, invoice_date date, unit_price double, customer_id bigint, country string"
 )
 
-# A comma and the field after it: quoted, with doubled quotes inside, or plain.
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A comma and the field after it: quoted throughout, with doubled quotes inside, or plain.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf',({_QUOTED}(?=,|\z)|[^,]*+)'
 
 # Texts that mean "missing" in a field.
 MISSING_TOKENS = ["", "NA"]
@@ -60,7 +61,7 @@ def split_fields(line: Column) -> Column:
     """The fields of a CSV line as an array, however many (quotes removed, doubled quotes unescaped)."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
     bare = lambda f: F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
-    return F.transform(raw, lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) > 1), bare(f)).otherwise(f))
+    return F.transform(raw, lambda f: F.when(f.startswith('"') & f.rlike(rf"\A{_QUOTED}\z"), bare(f)).otherwise(f))
 
 
 def _missing(x: Column) -> Column:

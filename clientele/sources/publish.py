@@ -48,3 +48,16 @@ def publish_and_verify(df: DataFrame, target: str, table: str, **kw) -> DataFram
     if written != read:
         raise RuntimeError(f"published table {table} differs from the written rows: {written} != {read}")
     return back
+
+
+def publish_typed(df: DataFrame, table: str, column_types: dict[str, str], location: str) -> DataFrame:
+    """Drop the catalog's ``table``, create it with these columns and types, load it, and read it back.
+
+    Its rows lie at ``location``, which no other table may use. Values that a type can't hold fail the job.
+    """
+    spark = df.sparkSession
+    columns = ", ".join(f"`{c}` {t}" for c, t in column_types.items())
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{location}'")
+    df.select(*[F.col(c).cast(t).alias(c) for c, t in column_types.items()]).write.insertInto(table, overwrite=True)
+    return spark.table(table)

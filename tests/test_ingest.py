@@ -5,6 +5,7 @@ import io
 import tempfile
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from clientele.operators import features as feat
@@ -155,3 +156,36 @@ def test_streams_read_a_table_in_many_files(spark, small, scratch):
     streamed = streams.customer_features_stream(spark, scratch, store=f"{scratch}/store")
     expected = features.customer_features(spark, small)
     assert {r.customer_id: r.frequency for r in streamed.collect()} == {r.customer_id: r.frequency for r in expected.collect()}
+
+
+def test_text_around_quotes_is_kept(spark):
+    lines = ['5001,100,"RED" MUG,2,1-Dec-16,5.0,17,UK', '5001,100,"A" OR "B",2,1-Dec-16,5.0,17,UK', '5001,100,"A, B" C,2,1-Dec-16,5.0,17,UK']
+    parsed = exports.parse_export_files(_files_df(spark, [_file("a.csv", lines)])).collect()
+    assert [r["description"] for r in parsed[:2]] == ['"RED" MUG', '"A" OR "B"']
+    assert [r["reason"] for r in parsed] == [None, None, "field_count"]
+
+
+def test_exports_are_scored_from_a_path(spark, small, tmp_path):
+    files = [_file("a.csv", BODY), _file("b.csv", ["6001,300,LAMP,4,5-Dec-16,1.5,17,UK"] * 2, "latin-1", True, "\r\n")]
+    for name, _, content in [*files, ("again.csv", None, files[0][2])]:
+        (tmp_path / name).write_bytes(content)
+    row = ingest.score_csv_exports(spark, str(tmp_path), small, str(tmp_path / "_broken")).collect()
+    assert [(r.customer_id, r.gross_revenue, r.frequency, r.total_items, r.recency_days) for r in row] == [(17, 22.0, 2, 10, 0)]
+    assert spark.read.parquet(str(tmp_path / "_broken")).count() == 6
+    alone = ingest.score_csv_exports(spark, str(tmp_path / "b.csv"), small).collect()
+    assert [(r.customer_id, r.gross_revenue) for r in alone] == [(17, 12.0)]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        ingest.score_csv_exports(spark, str(tmp_path / "missing"), small)
+
+
+def test_streamed_segments_follow_the_saved_model(spark, small, scratch):
+    for table in ("invoice_lines", "scaler_stats"):
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    centers = spark.read.parquet(f"{small}/centroids.parquet")
+    clusters = lambda df: sorted((r.customer_id, r.cluster) for r in df.select("customer_id", "cluster").collect())
+    seen = []
+    for shift in (0, 5):  # the second model names its clusters differently
+        centers.withColumn("cluster", ((F.col("cluster") + shift) % 7).cast("int")).write.mode("overwrite").parquet(f"{scratch}/centroids.parquet")
+        seen.append(clusters(streams.score_segments_stream(spark, scratch)))
+        assert seen[-1] == clusters(model.scored_segments(spark, scratch))
+    assert seen[0] != seen[1]
