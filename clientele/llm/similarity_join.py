@@ -7,7 +7,7 @@ share such a prefix under further orders before their sets are compared.
 
 Equal sets are handled as one. Where many sets share a shingle, all are first compared with
 a few of them only; then just the pairs that this has left in different groups are compared,
-unless 256 bits of each set already show that they differ too much.
+unless some bits of each set already show that they differ too much.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from .tables import documents
-from .text import WordHashes, mix, shingle_set, spaced_words
+from .text import REMEMBERED_WORDS, WordHashes, mix, shingle_set, spaced_words
 
 SHINGLE_WORDS = 5
 #: Shingles counted together before only those that occur in several sets are passed on.
@@ -46,13 +46,25 @@ def set_key(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64))
 
 
-def parities(shingles: np.ndarray) -> list[int]:
-    """256 bits, each telling whether an odd number of the set's shingles falls on it.
+def parities(shingles: np.ndarray, bits: int = 256) -> np.ndarray:
+    """So many bits, each telling whether an odd number of the set's shingles falls on it.
 
     Two sets differ in at least as many shingles as their bits differ.
     """
-    odd = np.bincount((shingles >> np.uint64(20) & np.uint64(255)).astype(np.int64), minlength=256) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+    odd = np.bincount((shingles >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8))
+
+
+def fine_parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit or more for each shingle, so that they tell large sets apart, too."""
+    return parities(shingles, 1 << max(8, (len(shingles) - 1).bit_length()))
+
+
+def may_be_similar(x: bytes, y: bytes, sizes: int, percent: int) -> bool:
+    """Whether the fine parities of two sets that hold `sizes` shingles in all still allow them to be similar enough."""
+    a, b = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    b = np.bitwise_xor.reduce(b.reshape(-1, len(a)))  # a bit of the shorter one stands for several of the longer
+    return int(np.bitwise_count(a ^ b).sum()) * (100 + percent) <= sizes * (100 - percent)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -94,21 +106,21 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, held, seen, n = WordHashes(), [], set(), 0
-        columns = ["doc_id", "n_shingles", "key", "parities", "shingle", "sets"]
+        columns = ["doc_id", "n_shingles", "key", "parities", "fine", "shingle", "sets"]
 
         def repeated() -> pd.DataFrame:
             values, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
             several = counts > 1
             held.clear()
             seen.clear()
-            return pd.DataFrame({"shingle": values[several].view(np.int64), "sets": counts[several], "parities": None}).reindex(columns=columns)
+            return pd.DataFrame({"shingle": values[several].view(np.int64), "sets": counts[several], "parities": None, "fine": None}).reindex(columns=columns)
 
         for batch in batches:
             rows = []
             for doc_id, text in batch.itertuples(index=False):
                 shingles = shingle_set(hashes.of(spaced_words(text)), SHINGLE_WORDS)
                 key = set_key(shingles)
-                rows.append((doc_id, len(shingles), key, parities(shingles), None, None))
+                rows.append((doc_id, len(shingles), key, parities(shingles).view(np.int64), fine_parities(shingles).tobytes(), None, None))
                 if key not in seen:
                     seen.add(key)
                     held.append(shingles)
@@ -119,13 +131,13 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             yield pd.DataFrame(rows, columns=columns).astype({"shingle": "Int64", "sets": "Int64"})
         yield repeated()
 
-    rows = stored(_texts(docs).mapInPandas(scan, "doc_id bigint, n_shingles bigint, key bigint, parities array<bigint>, shingle bigint, sets bigint"))
+    rows = stored(_texts(docs).mapInPandas(scan, "doc_id bigint, n_shingles bigint, key bigint, parities array<bigint>, fine binary, shingle bigint, sets bigint"))
     frequent = rows.where("shingle is not null").groupBy("shingle").agg(F.sum("sets").alias("sets"))
-    return rows.where("shingle is null").select("doc_id", "n_shingles", "key", "parities"), frequent
+    return rows.where("shingle is null").select("doc_id", "n_shingles", "key", "parities", "fine"), frequent
 
 
-def global_order(frequent: DataFrame) -> Order:
-    """The order, from as many of the most frequent shingles as may be ranked."""
+def ranked_shingles(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """As many of the most frequent shingles as may be ranked, and how many sets hold each."""
     level = F.floor(F.log2("sets"))
     frequent = stored(frequent.withColumn("level", level))
     least, room = 99, RANKED
@@ -135,15 +147,15 @@ def global_order(frequent: DataFrame) -> Order:
             break
         least = r["level"]
     ranked = frequent.where(F.col("level") >= least).select("shingle", "sets").toPandas()
-    return Order(ranked["shingle"].to_numpy(np.int64).view(np.uint64), ranked["sets"].to_numpy(np.int64))
+    return ranked["shingle"].to_numpy(np.int64).view(np.uint64), ranked["sets"].to_numpy(np.int64)
 
 
-def shared_prefixes(docs: DataFrame, order: Order, percent: int) -> DataFrame:
+def shared_prefixes(docs: DataFrame, ranked: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
     """`shingle`, `size` and `key` of the sets that hold the shingle in their prefix, if there are several."""
-    sent = docs.sparkSession.sparkContext.broadcast(order)
+    sent = docs.sparkSession.sparkContext.broadcast(ranked)
 
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes, seen, order = WordHashes(), set(), sent.value
+        hashes, seen, order = WordHashes(), set(), Order(*sent.value)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 found = []
@@ -151,7 +163,7 @@ def shared_prefixes(docs: DataFrame, order: Order, percent: int) -> DataFrame:
                     shingles = shingle_set(hashes.of(spaced_words(text)), SHINGLE_WORDS)
                     key = set_key(shingles)
                     if len(shingles) and key not in seen:
-                        if len(seen) > 1_000_000:
+                        if len(seen) > REMEMBERED_WORDS:
                             seen.clear()
                         seen.add(key)
                         found.append((order.first(shingles, prefix_length(len(shingles), percent)), len(shingles), key))
@@ -187,10 +199,23 @@ def shared_prefixes(docs: DataFrame, order: Order, percent: int) -> DataFrame:
     return rows.repartition("shingle").sortWithinPartitions("shingle", "key").mapInPandas(several, "shingle bigint, size int, key bigint")
 
 
+def possible(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs `a`, `b` of set keys whose fine parities allow them to be similar enough."""
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = [may_be_similar(x, y, n, percent) for x, y, n in zip(batch["x"], batch["y"], batch["sizes"], strict=True)]
+            yield batch.loc[np.array(kept, bool), ["a", "b"]]
+
+    x, y = (keys.select(F.col("key").alias(k), F.col("fine").alias(f), F.col("n_shingles").alias(n)) for k, f, n in (("a", "x", "m"), ("b", "y", "n")))
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("sizes"))
+    return both.mapInPandas(compare, "a bigint, b bigint")
+
+
 def linked(pairs: DataFrame, docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs `a`, `b` of set keys that are similar enough."""
     spark = docs.sparkSession
-    pairs = stored(pairs)
+    pairs = stored(possible(pairs, keys.dropDuplicates(["key"]), percent))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = wanted.join(keys.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "key").select("doc_id")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
@@ -257,7 +282,7 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     keys, frequent = measure_sets(docs)
     bits = keys.select("key", "parities").dropDuplicates(["key"])
-    shared = stored(shared_prefixes(docs, global_order(frequent), percent).join(bits, "key"))
+    shared = stored(shared_prefixes(docs, ranked_shingles(frequent), percent).join(bits, "key"))
 
     def near(x: str, y: str) -> Column:
         """Whether sizes and bits still allow two sets to be similar enough."""

@@ -14,6 +14,9 @@ ALNUM = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
 
+#: Words that a task remembers something about; several tasks share an executor's memory.
+REMEMBERED_WORDS = 1 << 18
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -30,7 +33,7 @@ def alnum_words(text: bytes | None) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words, remembered for up to `limit` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = REMEMBERED_WORDS):
         super().__init__()
         self.limit = limit
 

@@ -2,9 +2,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from clientele.llm.similarity_join import components, group_similar, similar_documents
+from clientele.llm.similarity_join import components, fine_parities, group_similar, may_be_similar, similar_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -78,3 +79,23 @@ def test_whole_tables(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()
     assert sorted(tuple(r) for r in similar_documents(spark, data_dir).collect()) == brute([tuple(d) for d in docs])
+
+
+def test_fine_parities_never_refuse_a_similar_pair():
+    rng = np.random.default_rng(5)
+    refused = 0
+    for size in (3, 100, 255, 257, 1000, 9000):
+        for changed in (0.0, 0.05, 0.13, 0.3, 1.0):
+            a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            b = a.copy()
+            b[: int(changed * size)] = rng.integers(0, 1 << 63, int(changed * size), dtype=np.uint64)
+            for other in (b, b[: int(0.8 * size)], np.append(b, rng.integers(0, 1 << 63, size // 4, dtype=np.uint64))):
+                common = len(np.intersect1d(a, other))
+                is_similar = 100 * common >= 75 * (len(a) + len(other) - common)
+                passes = may_be_similar(
+                    *(fine_parities(s).tobytes() for s in (a, other)), len(a) + len(other), 75
+                )
+                assert passes or not is_similar
+                refused += not passes
+                assert not (passes and changed == 1.0 and size > 200)
+    assert refused > 20
