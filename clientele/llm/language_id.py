@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import documents, split_of, training_rows
-from .text import alnum_words
+from .text import REMEMBERED_WORDS, alnum_words
 
 #: Where the letters of each script begin; what lies between is of no script listed here.
 SCRIPTS = [
@@ -152,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             rows = []
             for doc_id, text in batch.itertuples(index=False):
                 words = alnum_words(text) if model.languages else []
-                if len(numbers) > 1_000_000:
+                if len(numbers) > REMEMBERED_WORDS:
                     numbers.clear()
                 if new := [w for w in set(words) if w not in numbers]:
                     if len(numbers) + len(new) > len(scores):

@@ -128,7 +128,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
                     held.append(end)  # the end of one text is the start of the next
                 held.append(np.append(hashes.of(spaced_words(text)), end))
                 n += len(held[-1])
-                if n > 4_000_000:
+                if n > 2_000_000:
                     yield from counted()
                     n = 0
         if held:
@@ -208,12 +208,14 @@ def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFr
     histogram = words.groupBy("n").agg(F.count("*").alias("items")).toPandas()
     least = least_count(histogram, FREQUENT, np.ones(len(histogram), np.int64))
     frequent = words.where(F.col("n") >= least).toPandas().sort_values("hash")
-    sent = spark.sparkContext.broadcast((model, frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
+    # plain values, as executors can read those without this package
+    sent = spark.sparkContext.broadcast((*model.filter, *model[1:], frequent["hash"].to_numpy(), frequent["n"].to_numpy()))
 
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        model, exact, exact_counts = sent.value
+        bits, left_out, tokens, distinct, texts, exact, exact_counts = sent.value
+        model = Model(Filter(bits, left_out), tokens, distinct, texts)
         hashes, row = WordHashes(), TaskContext.get().partitionId() << 40
         end = hashes.of([END])
         smoothed = model.tokens + 0.1 * (model.distinct + 1)

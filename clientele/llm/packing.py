@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import stored
 from .tables import documents
+from .text import REMEMBERED_WORDS
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 PLAN_SCHEMA = "_length bigint, _first bigint, _last bigint, _each bigint, _sequence bigint, _place bigint"
@@ -83,7 +84,7 @@ class _WordIds(dict):
         self.shown = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
 
     def __missing__(self, word: bytes | str) -> bytes:
-        if len(self) >= 1_000_000:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         text = word.decode("latin-1") if isinstance(word, bytes) else word
         if isinstance(word, bytes) and text.isalpha():

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import documents, labels, split_of, training_rows
-from .text import WordHashes, alnum_words
+from .text import REMEMBERED_WORDS, WordHashes, alnum_words
 
 #: Letters on either side of a hit that decide whether it is quoted.
 CONTEXT = 80
@@ -158,7 +158,7 @@ class TextScanner:
 
     def hits(self, text: bytes | None) -> list[tuple[str, str, int, bool]]:
         words = set(alnum_words(text))
-        if len(self.seen) > 1_000_000:
+        if len(self.seen) > REMEMBERED_WORDS:
             self.seen.clear()
         for word in words - self.seen:
             if found := self.matcher.match(word.decode("utf-8", "replace")):
@@ -194,7 +194,7 @@ def learn_lexicon(labelled: DataFrame, least: int = 8, most: int = 4000) -> list
                 words = alnum_words(text)
                 places = dict(zip(words, [b"", *words], strict=False)) if label else unquoted_words(text)  # one place for each word
                 uses.update((w, b, bool(label)) for w, b in places.items())
-                if len(uses) > 500_000:
+                if len(uses) > 100_000:
                     yield counted()
         yield counted()
 
