@@ -3,7 +3,7 @@
 Prefix filtering: with the shingles of all documents in one global order, two sets that are
 similar enough share a shingle among the first few of both. The order puts frequent shingles
 last, so that passages common to many documents make no candidates. Candidates must also
-share such a prefix under further orders before their sets are compared.
+share such a prefix under each of several further orders before their whole sets are joined.
 
 Equal sets are handled as one. Where many sets share a shingle, all are first compared with
 a few of them only; then just the pairs that this has left in different groups are compared,
@@ -12,7 +12,7 @@ unless some bits of each set already show that they differ too much.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -67,14 +67,21 @@ def may_be_similar(x: bytes, y: bytes, sizes: int, percent: int) -> bool:
     return int(np.bitwise_count(a ^ b).sum()) * (100 + percent) <= sizes * (100 - percent)
 
 
-def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether 100 x common shingles >= percent x all shingles, tried on short prefixes first."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    for order in FURTHER_ORDERS:
-        first = [np.partition(mix(s ^ order), k - 1)[:k] for s in (a, b) for k in [prefix_length(len(s), percent)]]
-        if not np.isin(first[0], first[1]).any():
-            return False
+def further_prefixes(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The set's prefix under each further order, one after another; 32 bits stand for a shingle."""
+    k = prefix_length(len(shingles), percent)
+    return np.concatenate([np.partition(mix(shingles ^ order), k - 1)[:k].astype(np.uint32) for order in FURTHER_ORDERS])
+
+
+def share_prefixes(x: bytes, y: bytes) -> bool:
+    """Whether two sets have a shingle in common in their prefixes under every further order."""
+    a, b = (np.frombuffer(s, np.uint32).reshape(len(FURTHER_ORDERS), -1) for s in (x, y))
+    return all(np.isin(*prefixes).any() for prefixes in zip(a, b, strict=True))
+
+
+def similar(x: bytes, y: bytes, percent: int) -> bool:
+    """Whether 100 x common shingles >= percent x all shingles."""
+    a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
     common = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * common >= percent * (len(a) + len(b) - common)
 
@@ -199,23 +206,27 @@ def shared_prefixes(docs: DataFrame, ranked: tuple[np.ndarray, np.ndarray], perc
     return rows.repartition("shingle").sortWithinPartitions("shingle", "key").mapInPandas(several, "shingle bigint, size int, key bigint")
 
 
-def possible(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs `a`, `b` of set keys whose fine parities allow them to be similar enough."""
+def passing(pairs: DataFrame, sets: DataFrame, column: str, test: Callable[[bytes, bytes, int], bool]) -> DataFrame:
+    """Those of the pairs `a`, `b` of set keys that pass a test of both sets' `column` and the shingles they hold in all."""
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = [may_be_similar(x, y, n, percent) for x, y, n in zip(batch["x"], batch["y"], batch["sizes"], strict=True)]
+            kept = [test(x, y, n) for x, y, n in zip(batch["x"], batch["y"], batch["sizes"], strict=True)]
             yield batch.loc[np.array(kept, bool), ["a", "b"]]
 
-    x, y = (keys.select(F.col("key").alias(k), F.col("fine").alias(f), F.col("n_shingles").alias(n)) for k, f, n in (("a", "x", "m"), ("b", "y", "n")))
+    x, y = (sets.select(F.col("key").alias(k), F.col(column).alias(c), F.col("n_shingles").alias(n)) for k, c, n in (("a", "x", "m"), ("b", "y", "n")))
     both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("sizes"))
     return both.mapInPandas(compare, "a bigint, b bigint")
 
 
 def linked(pairs: DataFrame, docs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs `a`, `b` of set keys that are similar enough."""
+    """Those of the pairs `a`, `b` of set keys that are similar enough.
+
+    Bits of the sets refuse most others first, then their prefixes under the further orders;
+    whole sets are joined only to the pairs that are left.
+    """
     spark = docs.sparkSession
-    pairs = stored(possible(pairs, keys.dropDuplicates(["key"]), percent))
+    pairs = stored(passing(pairs, keys.dropDuplicates(["key"]), "fine", lambda x, y, sizes: may_be_similar(x, y, sizes, percent)))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     chosen = wanted.join(keys.groupBy("key").agg(F.min("doc_id").alias("doc_id")), "key").select("doc_id")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
@@ -233,21 +244,16 @@ def linked(pairs: DataFrame, docs: DataFrame, keys: DataFrame, percent: int) ->
             for text in batch["text"][(bits[bit >> 6] >> (bit & 63)) & 1 > 0]:
                 shingles = shingle_set(hashes.of(spaced_words(text)), SHINGLE_WORDS)
                 key = set_key(shingles)
-                if key not in done:
+                if len(shingles) and key not in done:  # a row that shares a wanted one's id may have none
                     done.add(key)
-                    rows.append((key, shingles.tobytes()))
-            yield pd.DataFrame(rows, columns=["key", "shingles"])
+                    rows.append((key, len(shingles), further_prefixes(shingles, percent).tobytes(), shingles.tobytes()))
+            yield pd.DataFrame(rows, columns=["key", "n_shingles", "prefixes", "shingles"])
 
-    held = _texts(docs, bit.alias("bit")).drop("doc_id").mapInPandas(sets, "key bigint, shingles binary")
+    held = _texts(docs, bit.alias("bit")).drop("doc_id").mapInPandas(sets, "key bigint, n_shingles bigint, prefixes binary, shingles binary")
     held = stored(held.join(wanted, "key", "left_semi").dropDuplicates(["key"]))
 
-    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            same = [similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(batch["x"], batch["y"], strict=True)]
-            yield batch.loc[np.array(same, bool), ["a", "b"]]
-
-    both = pairs.join(held.toDF("b", "y"), "b").join(held.toDF("a", "x"), "a")
-    return stored(both.select("a", "b", "x", "y").mapInPandas(compare, "a bigint, b bigint"))
+    pairs = stored(passing(pairs, held, "prefixes", lambda x, y, _: share_prefixes(x, y)))
+    return stored(passing(pairs, held, "shingles", lambda x, y, _: similar(x, y, percent)))
 
 
 def components(links: DataFrame) -> DataFrame:

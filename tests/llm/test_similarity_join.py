@@ -5,7 +5,16 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clientele.llm.similarity_join import components, fine_parities, group_similar, may_be_similar, similar_documents
+from clientele.llm.similarity_join import (
+    components,
+    fine_parities,
+    further_prefixes,
+    group_similar,
+    may_be_similar,
+    share_prefixes,
+    similar,
+    similar_documents,
+)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -51,7 +60,8 @@ def test_agrees_with_comparing_all_pairs(spark, make_docs, seed):
             for _ in range(rng.randint(0, 3)):
                 copy[rng.randrange(len(copy))] = f"x{rng.randint(0, 9)}"
             texts.append(" ".join(copy) + rng.choice(["", " " + passage]))
-    docs = make_docs([*texts, (3, "an id again with other words in it")])
+    near = "this text has a near copy and shares its id with a text that is empty " * 2
+    docs = make_docs([*texts, (3, "an id again with other words in it"), (9000, near), (9000, ""), (9001, near + "end")])
     assert sorted(tuple(r) for r in group_similar(docs).collect()) == brute([(d.doc_id, d.text) for d in docs.collect()])
 
 
@@ -99,3 +109,18 @@ def test_fine_parities_never_refuse_a_similar_pair():
                 refused += not passes
                 assert not (passes and changed == 1.0 and size > 200)
     assert refused > 20
+
+
+def test_similar_sets_share_prefixes_under_every_order():
+    rng = np.random.default_rng(8)
+    refused = 0
+    for size in (1, 2, 7, 40, 1000):
+        for changed in (0.0, 0.14, 0.5, 1.0):
+            for _ in range(20):
+                a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+                new = round(changed * size) if changed > 0.2 else int(changed * size)
+                b = np.append(a[new:], rng.integers(0, 1 << 63, new, dtype=np.uint64))
+                share = share_prefixes(*(further_prefixes(s, 75).tobytes() for s in (a, b)))
+                assert share or not similar(a.tobytes(), b.tobytes(), 75)
+                refused += not share
+    assert refused >= 100  # all that have nothing in common
