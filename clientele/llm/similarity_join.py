@@ -108,6 +108,12 @@ def _texts(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary").alias("text"), *columns)
 
 
+def repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last places of every value that sorted values hold more than once."""
+    as_next = values[1:] == values[:-1]
+    return np.flatnonzero(np.diff(as_next, prepend=False) & as_next), np.flatnonzero(np.diff(as_next, append=False) & as_next) + 1
+
+
 def measure_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The size and key of every row's shingle set, and how many sets hold each shingle that neighbouring rows repeat."""
 
@@ -116,11 +122,12 @@ def measure_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         columns = ["doc_id", "n_shingles", "key", "parities", "fine", "shingle", "sets"]
 
         def repeated() -> pd.DataFrame:
-            values, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-            several = counts > 1
+            values = np.concatenate(held) if held else np.zeros(0, np.uint64)
             held.clear()
             seen.clear()
-            return pd.DataFrame({"shingle": values[several].view(np.int64), "sets": counts[several], "parities": None, "fine": None}).reindex(columns=columns)
+            values.sort()
+            first, last = repeats(values)
+            return pd.DataFrame({"shingle": values[first].view(np.int64), "sets": last - first + 1, "parities": None, "fine": None}).reindex(columns=columns)
 
         for batch in batches:
             rows = []
@@ -240,14 +247,16 @@ def linked(pairs: DataFrame, docs: DataFrame, keys: DataFrame, percent: int) ->
         hashes, bits, done = WordHashes(), sent.value, set()
         for batch in batches:
             bit = batch["bit"].to_numpy()
-            rows = []
-            for text in batch["text"][(bits[bit >> 6] >> (bit & 63)) & 1 > 0]:
-                shingles = shingle_set(hashes.of(spaced_words(text)), SHINGLE_WORDS)
-                key = set_key(shingles)
-                if len(shingles) and key not in done:  # a row that shares a wanted one's id may have none
-                    done.add(key)
-                    rows.append((key, len(shingles), further_prefixes(shingles, percent).tobytes(), shingles.tobytes()))
-            yield pd.DataFrame(rows, columns=["key", "n_shingles", "prefixes", "shingles"])
+            texts = batch["text"][(bits[bit >> 6] >> (bit & 63)) & 1 > 0]
+            for at in range(0, len(texts), 500):
+                rows = []
+                for text in texts.iloc[at : at + 500]:
+                    shingles = shingle_set(hashes.of(spaced_words(text)), SHINGLE_WORDS)
+                    key = set_key(shingles)
+                    if len(shingles) and key not in done:  # a row that shares a wanted one's id may have none
+                        done.add(key)
+                        rows.append((key, len(shingles), further_prefixes(shingles, percent).tobytes(), shingles.tobytes()))
+                yield pd.DataFrame(rows, columns=["key", "n_shingles", "prefixes", "shingles"])
 
     held = _texts(docs, bit.alias("bit")).drop("doc_id").mapInPandas(sets, "key bigint, n_shingles bigint, prefixes binary, shingles binary")
     held = stored(held.join(wanted, "key", "left_semi").dropDuplicates(["key"]))

@@ -11,6 +11,7 @@ from clientele.llm.similarity_join import (
     further_prefixes,
     group_similar,
     may_be_similar,
+    repeats,
     share_prefixes,
     similar,
     similar_documents,
@@ -124,3 +125,10 @@ def test_similar_sets_share_prefixes_under_every_order():
                 assert share or not similar(a.tobytes(), b.tobytes(), 75)
                 refused += not share
     assert refused >= 100  # all that have nothing in common
+
+
+@pytest.mark.parametrize("values", [[], [4], [4, 4], [1, 2, 3], [1, 1, 1, 2, 3, 3], [1, 2, 2, 3, 3, 3, 4], [0, 5, 5, 5]])
+def test_repeats(values):
+    first, last = repeats(np.array(values, np.uint64))
+    found = {values[a]: b - a + 1 for a, b in zip(first.tolist(), last.tolist(), strict=True)}
+    assert found == {v: n for v, n in Counter(values).items() if n > 1}
