@@ -97,9 +97,10 @@ def _seed_pass(points: DataFrame, cols: list[str], id_col: str, models: list[tup
                 i = int(np.argmax(key))
                 if np.isfinite(key[i]) and (m not in best or key[i] > best[m][0]):
                     best[m] = (float(key[i]), x[i].tolist())
-        yield pd.DataFrame(
-            {"model": list(best.keys()), "key": [v[0] for v in best.values()], "x": [v[1] for v in best.values()]}
-        )
+        if best:
+            yield pd.DataFrame(
+                {"model": list(best.keys()), "key": [v[0] for v in best.values()], "x": [v[1] for v in best.values()]}
+            )
 
     partial = points.mapInPandas(fn, "model int, key double, x array<double>")
     if _small(points, len(need)):
@@ -220,7 +221,8 @@ def fit_kmeans(
     """Best of ``n_starts`` Lloyd runs for each k in ``ks``, lowest within-cluster sum of squares.
 
     ``order_by`` renumbers each model's clusters by ascending center coordinate
-    of that column index, so labels are stable across runs.
+    of that column index, so labels are stable across runs. Where there are fewer
+    distinct points than k, each is a center of its own; without points there is no model.
     """
     pts = cached_points(points, cols, id_col)
     try:
@@ -232,7 +234,7 @@ def fit_kmeans(
                 break
             for m, x in picked.items():
                 chosen[m].append(x)
-        centers = {m: np.array(c, dtype=np.float64) for m, c in chosen.items() if len(c) == models[m][0]}
+        centers = {m: np.array(c, dtype=np.float64) for m, c in chosen.items() if c}
         active = dict(centers)
         iterations = {m: 0 for m in centers}
         for _ in range(max_iter):
@@ -267,7 +269,7 @@ def fit_kmeans(
             per = final.get(m, {})
             cost = float(sum(v[1] for v in per.values()))
             nonempty = sum(1 for v in per.values() if v[0] > 0)
-            if nonempty < k:
+            if nonempty < len(c):
                 cost = float("inf")
             if k not in best or cost < best[k].cost:
                 cc = c

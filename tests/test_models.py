@@ -42,6 +42,13 @@ def test_more_starts_never_raise_cost(spark):
     assert many <= one + 1e-9
 
 
+@pytest.mark.parametrize("distinct", [1, 2])
+def test_kmeans_with_fewer_distinct_points_than_clusters(spark, distinct):
+    df, cols = _points(spark, np.repeat([[1.0, 2.0], [4.0, 6.0]][:distinct], 3, 0))
+    fit = kmeans.fit_kmeans(df, cols, [3], 4, seed=1, order_by=0)[3]
+    assert fit.centers.tolist() == [[1.0, 2.0], [4.0, 6.0]][:distinct] and fit.cost == 0
+
+
 def test_silhouette_fixture(spark):
     df = spark.createDataFrame([(i, float(x), l) for i, (x, l) in enumerate(zip([1, 2, 2, 5, 10], [0, 0, 0, 1, 1]))], "customer_id long, x double, c int")
     s = {r["customer_id"]: r["silhouette"] for r in silhouette.silhouette_samples(df, ["x"], ["c"], points_per_block=2).collect()}
@@ -102,6 +109,12 @@ def test_dbscan_matches_brute_force(spark, block):
         assert [g[int(i)] for i in ids] == [(int(a), bool(c)) for a, c in zip(want, core)]
 
 
+def test_dbscan_keeps_long_ids(spark):
+    first = 2**60 + 1
+    df, cols = _points(spark, np.zeros((4, 2)), range(first, first + 4))
+    assert {r["label"] for r in dbscan.dbscan(df, cols, 0.4, [3]).collect()} == {first}
+
+
 def test_ward_matches_naive_merges():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(30, 2))
