@@ -220,8 +220,8 @@ def score_texts(docs: DataFrame, learned: Column, bits: int = 1 << 28) -> DataFr
         end = hashes.of([END])
         smoothed = model.tokens + 0.1 * (model.distinct + 1)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            for at in range(0, len(batch), 100):
+                part = batch.iloc[at : at + 100]
                 texts = [np.append(hashes.of(spaced_words(t)), end) for t in part["text"]]
                 starts = np.cumsum([0] + [len(t) for t in texts])[:-1]
                 tokens = np.concatenate([end, *texts])
