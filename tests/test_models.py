@@ -49,6 +49,18 @@ def test_kmeans_with_fewer_distinct_points_than_clusters(spark, distinct):
     assert fit.centers.tolist() == [[1.0, 2.0], [4.0, 6.0]][:distinct] and fit.cost == 0
 
 
+def test_returns_without_revenue_are_a_cluster_of_their_own(spark, scratch):
+    # Made-up lines: customers 1 to 9 buy for money, 10 and 11 got free goods and returned others.
+    lines = [(f"5{i:02}", "100", "MUG", i * i, f"{i}-Dec-16", 2.0, i, "UK") for i in range(1, 10)]
+    for i in (10, 11):
+        lines += [(f"5{i}", "100", "MUG", 1, "9-Dec-16", 0.0, i, "UK"), (f"C5{i}", "100", "MUG", -1, "9-Dec-16", 3.0, i, "UK")]
+    schema = "invoice_no string, stock_code string, description string, quantity long, invoice_date string, unit_price double, customer_id long, country string"
+    spark.createDataFrame(lines, schema).repartition(3).write.parquet(f"{scratch}/invoice_lines.parquet")
+    cluster = {r["customer_id"]: r["cluster"] for r in model.segment_returns(spark, scratch).collect()}
+    assert cluster[10] == cluster[11] == 0 and {cluster[i] for i in range(1, 10)} == {1, 2, 3, 4, 5}
+    assert sum(r["customer_count"] for r in model.returns_cluster_profile(spark, scratch).collect()) == 11
+
+
 def test_silhouette_fixture(spark):
     df = spark.createDataFrame([(i, float(x), l) for i, (x, l) in enumerate(zip([1, 2, 2, 5, 10], [0, 0, 0, 1, 1]))], "customer_id long, x double, c int")
     s = {r["customer_id"]: r["silhouette"] for r in silhouette.silhouette_samples(df, ["x"], ["c"], points_per_block=2).collect()}
