@@ -17,8 +17,9 @@ from ..sources.tables import INVOICE_COLUMNS, export_files, invoice_lines
 from .model import segment_scorer
 from .workspace import job_dir
 
-# Files parsed per incremental batch.
-FILES_PER_BATCH = 8
+# Files parsed per incremental batch: enough to keep a cluster busy, and all that a stop can cost.
+FILES_PER_BATCH = 1000
+FILES_PER_TASK = 8
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -70,13 +71,21 @@ def ingest_incrementally(spark: SparkSession, files: DataFrame, store: str, file
     output, so nothing is lost or counted twice. A file whose bytes equal those
     of an earlier file in (exported_at, file_name) order is a re-send and adds
     no lines.
+
+    Batches are chosen from names, times and hashes alone. Each then reads the contents
+    of its own time span, spread over the tasks.
     """
-    ordered = files.select("file_name", "exported_at", "content", F.sha2(F.col("content"), 256).alias("sha"))
+    hashed = files.select("file_name", "exported_at", "content", F.sha2(F.col("content"), 256).alias("sha"))
+    ledger = _read_or_none(spark, f"{store}/ledger")
+    new = hashed if ledger is None else hashed.join(ledger.select("file_name"), "file_name", "left_anti")
+    listed = stored(new.select("file_name", "exported_at", "sha"))
     while True:
-        ledger = _read_or_none(spark, f"{store}/ledger")
-        pending = ordered if ledger is None else ordered.join(ledger.select("file_name"), "file_name", "left_anti")
+        pending = listed if ledger is None else listed.join(ledger.select("file_name"), "file_name", "left_anti")
         batch = pending.orderBy("exported_at", "file_name").limit(files_per_batch).persist()
-        if batch.isEmpty():
+        size, since, until = batch.agg(
+            F.count("*"), F.min("exported_at").cast("string"), F.max("exported_at").cast("string")
+        ).first()
+        if not size:
             batch.unpersist()
             break
         batch_id = 0 if ledger is None else (ledger.agg(F.max("batch_id")).collect()[0][0] + 1)
@@ -86,7 +95,11 @@ def ingest_incrementally(spark: SparkSession, files: DataFrame, store: str, file
             seen = ledger.filter(~F.col("resend")).select("sha").distinct().withColumn("seen", F.lit(True))
             marked = marked.join(seen, "sha", "left").withColumn("resend", F.col("resend") | F.coalesce("seen", F.lit(False))).drop("seen")
         marked = marked.persist()
-        parsed = exports.parse_export_files(marked.filter(~F.col("resend")).select("file_name", "exported_at", "content")).persist()
+        span = F.col("exported_at").isNull() | F.col("exported_at").between(F.lit(since).cast("timestamp"), F.lit(until).cast("timestamp"))
+        fresh = marked.filter(~F.col("resend")).select(F.col("file_name").alias("name"), F.col("sha").alias("hash"))
+        contents = hashed.where(span).join(fresh, (F.col("file_name") == F.col("name")) & F.col("sha").eqNullSafe(F.col("hash")), "left_semi")
+        contents = contents.repartition(-(-size // FILES_PER_TASK), "file_name").dropDuplicates(["file_name", "sha"])
+        parsed = exports.parse_export_files(contents).persist()
         exports.typed_lines(parsed).write.mode("overwrite").parquet(f"{store}/lines/batch_id={batch_id}")
         exports.quarantine(parsed).write.mode("overwrite").parquet(f"{store}/quarantine/batch_id={batch_id}")
         marked.select("file_name", "exported_at", "sha", "resend").write.mode("overwrite").parquet(
@@ -94,6 +107,7 @@ def ingest_incrementally(spark: SparkSession, files: DataFrame, store: str, file
         )
         for df in (parsed, marked, batch):
             df.unpersist()
+        ledger = _read_or_none(spark, f"{store}/ledger")
     if not path_exists(spark, f"{store}/lines"):
         return spark.createDataFrame([], exports.TYPED_SCHEMA)
     return spark.read.schema(exports.TYPED_SCHEMA + ", batch_id int").parquet(f"{store}/lines").drop("batch_id")

@@ -101,6 +101,12 @@ def test_incremental_ingest_skips_resends_and_resumes(spark):
     assert ingest.ingest_incrementally(spark, _files_df(spark, files), store, files_per_batch=3).count() == 4
 
 
+def test_many_export_files_take_few_batches(spark, scratch):
+    files = [_file(f"{i:02}.csv", [BODY[2], f"6{i:03},300,LAMP,2,3-Dec-16,1.0,18,France"], when=i // 2) for i in range(20)]
+    assert ingest.ingest_incrementally(spark, _files_df(spark, files), scratch).count() == 40
+    assert spark.read.parquet(f"{scratch}/ledger").select("batch_id").distinct().count() == 1
+
+
 def test_features_with_exports_equal_recomputation(spark, small, scratch):
     got = ingest.customer_features_with_exports(spark, small, scratch)
     lines = ingest.all_delivered_lines(spark, small, ingest.ingest_incrementally(spark, ingest.export_files(spark, small), f"{scratch}/exports"))
