@@ -170,6 +170,14 @@ def _knee(ks, wss):
     return None
 
 
+def test_mixture_restarts_share_their_passes(spark, monkeypatch):
+    df, cols = _points(spark, _blobs()[0])
+    passes, seed_pass = [], kmeans._seed_pass
+    monkeypatch.setattr(kmeans, "_seed_pass", lambda *args: passes.append(1) or seed_pass(*args))
+    mixture.fit_mixtures(df, cols, [2, 3], restarts=4, max_iter=2)
+    assert len(passes) == 3
+
+
 @pytest.mark.parametrize(
     "wss",
     [[100, 40, 20, 15, 12, 10, 9, 8, 7.5, 7], [100, 90, 80, 30, 28, 27, 26, 25, 24, 23], [50, 49, 48, 47, 46, 45, 44, 43, 42, 41]],
