@@ -121,6 +121,22 @@ def test_dbscan_matches_brute_force(spark, block):
         assert [g[int(i)] for i in ids] == [(int(a), bool(c)) for a, c in zip(want, core)]
 
 
+def test_dbscan_compares_few_points_of_a_crowd(spark, monkeypatch):
+    compared, squares = spark.sparkContext.accumulator(0), dbscan._squares
+
+    def counted(a, b):
+        compared.add(len(a) * len(b))
+        return squares(a, b)
+
+    monkeypatch.setattr(dbscan, "_squares", counted)
+    # Made-up points: a crowd and a few far from it.
+    pts = np.vstack([np.random.default_rng(3).normal(0, 0.2, (6000, 2)), [[9.0, 9.0], [9.0, 9.1]]])
+    df, cols = _points(spark, pts, range(len(pts)))
+    got = {r["customer_id"]: r["label"] for r in dbscan.dbscan(df, cols, 0.4, [3]).collect()}
+    assert [got[i] for i in (1, 500, 6000, 6001)] == [0, 0, -1, -1]
+    assert 0 < compared.value < 300 * len(pts)
+
+
 def test_dbscan_keeps_long_ids(spark):
     first = 2**60 + 1
     df, cols = _points(spark, np.zeros((4, 2)), range(first, first + 4))
