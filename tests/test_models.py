@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.operators import dbscan, kmeans, mixture, silhouette, ward
-from clientele.plans import model
+from clientele.plans import clustering, model
 
 
 def _points(spark, pts, ids=None):
@@ -137,6 +137,17 @@ def test_dbscan_compares_few_points_of_a_crowd(spark, monkeypatch):
     assert 0 < compared.value < 300 * len(pts)
 
 
+def test_only_density_runs_with_a_usable_number_of_clusters_are_scored(spark, monkeypatch):
+    scored, samples = [], silhouette.silhouette_samples
+    monkeypatch.setattr(silhouette, "silhouette_samples", lambda pts, cols, labels, **k: scored.extend(labels) or samples(pts, cols, labels, **k))
+    # Made-up points: 24 pairs, in two rows far from each other.
+    at = [(i * 1.0 + d, y) for y in (0.0, 50.0) for i in range(12) for d in (0.0, 0.1)]
+    z = spark.createDataFrame([(i, x, y, 0.0, 0.0, 0.0) for i, (x, y) in enumerate(at)], ["customer_id", *model.Z_COLUMNS])
+    (row,) = clustering.score_density_runs(z, [(0.2, 2), (1.0, 2), (60.0, 2)]).collect()
+    assert (row.eps, row.n_clusters, row.best_for_k, row.best_overall) == (1.0, 2, True, True)
+    assert row.score > 0.8 and len(scored) == 1
+
+
 def test_dbscan_keeps_long_ids(spark):
     first = 2**60 + 1
     df, cols = _points(spark, np.zeros((4, 2)), range(first, first + 4))
