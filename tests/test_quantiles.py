@@ -22,3 +22,10 @@ def test_quantiles_equal_exact_percentile(spark, direct_limit):
         assert got[g] == pytest.approx(want[g], rel=1e-12, abs=0)
     one = exact_quantiles(df, [], "v", [0.5], ["m"], accuracy=200, direct_limit=direct_limit).collect()
     assert len(one) == 1 and one[0]["m"] == df.agg(F.percentile("v", F.lit(0.5))).collect()[0][0]
+
+
+def test_values_of_a_group_do_not_meet_in_one_task(spark):
+    values = spark.range(1000).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("v"))
+    medians = exact_quantiles(values, ["g"], "v", [0.5], ["m"], accuracy=200, direct_limit=50)
+    # The groups' statistics and the list of groups to do again go to the values, not the other way round.
+    assert medians._jdf.queryExecution().optimizedPlan().toString().count("strategy=broadcast") >= 2
