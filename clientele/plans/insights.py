@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import parse_day_text
+from ..functions.dates import day_text, plain_day_text
 from ..operators import features as feat
 from ..operators.clean import prod_lines
+from ..session import stored
 from ..sources import exports
 from ..sources.tables import INVOICE_COLUMNS, export_files, invoice_lines
 from .segments import flag_champions
@@ -94,14 +95,28 @@ def cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_digest() -> Column:
+    """SHA-256 of a line's eight values, numbers by value; only equal lines have the same one, nulls included."""
+    values = [F.col(c) + F.lit(0.0) if c == "unit_price" else F.col(c) for c in INVOICE_COLUMNS]  # -0.0 is 0.0
+    sized = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in (v.cast("string") for v in values)]
+    return F.unhex(F.sha2(F.concat(*sized), 256))
+
+
 def export_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each export file the sales table holds already, and which earlier file has the same bytes."""
+    """How much of each export file the sales table holds already, and which earlier file has the same bytes.
+
+    Whole lines are compared by their digests, so that the sales table is shuffled once and without its texts.
+    """
     files = export_files(spark, data_dir)
-    lines = exports.typed_lines(exports.parse_export_files(files))
-    known = invoice_lines(spark, data_dir).withColumn("invoice_date", parse_day_text(F.col("invoice_date")))
-    known = known.where("invoice_date is not null").distinct().withColumn("known", F.lit(True))
-    same = [lines[c].eqNullSafe(known[c]) for c in INVOICE_COLUMNS]
-    found = lines.join(known, same, "left").select("file_name", lines["quantity"], lines["unit_price"], F.coalesce("known", F.lit(False)).alias("known"))
+    # Stored, as the digest refers to each parsed value several times and would parse the line again for each.
+    lines = stored(exports.typed_lines(exports.parse_export_files(files.repartition("file_name"))).select("file_name", *INVOICE_COLUMNS))
+    # Dates are compared as texts in one form: a text that names no real date equals none of them.
+    sales = invoice_lines(spark, data_dir).withColumn("invoice_date", plain_day_text(F.col("invoice_date")))
+    known = sales.select(line_digest().alias("digest")).distinct().withColumn("known", F.lit(True))
+    delivered = lines.withColumn("invoice_date", day_text(F.col("invoice_date"))).select(
+        "file_name", "quantity", "unit_price", line_digest().alias("digest")
+    )
+    found = delivered.join(known, "digest", "left").withColumn("known", F.coalesce("known", F.lit(False)))
     value = F.when(F.col("known"), F.col("quantity") * F.col("unit_price")).otherwise(0.0)
     counted = found.groupBy("file_name").agg(
         F.count("*").alias("lines"), F.count_if("known").alias("delivered_lines"), F.sum(value).alias("delivered_value")
