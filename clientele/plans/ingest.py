@@ -138,18 +138,22 @@ def merge_features(
     version.
     """
     log = _read_or_none(spark, f"{store}/versions")
-    anchor = prod_kept(lines).filter(~is_return(F.col("invoice_no"))).agg(F.max("invoice_date")).collect()[0][0]
+    # The last version's anchor covers the other lines.
+    undated = lines if log is None else new_lines
+    anchor = prod_kept(undated).filter(~is_return(F.col("invoice_no"))).agg(F.max("invoice_date")).collect()[0][0]
     if log is None:
         version, old, old_anchor = 0, None, None
     else:
         last = log.orderBy(F.desc("version")).first()
         version, old_anchor = last["version"] + 1, last["anchor"]
+        anchor = max((day for day in (anchor, old_anchor) if day), default=None)
         old = spark.read.parquet(f"{store}/features/version={last['version']}")
     affected = prod_kept(new_lines).select("customer_id").distinct()
     if old is None:
         merged = feat.customer_features(lines)
     else:
-        fresh = feat.customer_features(lines.join(affected, "customer_id", "left_semi"), anchor=F.lit(anchor))
+        # Stored before the join, or Spark joins the lines and gathers all those of a large account in one task.
+        fresh = stored(feat.customer_features(lines, anchor=F.lit(anchor))).join(affected, "customer_id", "left_semi")
         shift = (anchor - old_anchor).days
         kept = old.join(affected, "customer_id", "left_anti").withColumn(
             "recency_days", (F.col("recency_days") + F.lit(shift)).cast("int")

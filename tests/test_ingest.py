@@ -3,7 +3,7 @@
 import csv
 import io
 import tempfile
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from clientele.operators import features as feat
 from clientele.operators import profile
 from clientele.plans import ingest, model, streams
 from clientele.sources import exports
-from clientele.sources.tables import invoice_lines
+from clientele.sources.tables import INVOICE_SCHEMA, invoice_lines
 from clientele.streaming import features_stream
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
@@ -195,3 +195,22 @@ def test_streamed_segments_follow_the_saved_model(spark, small, scratch):
         seen.append(clusters(streams.score_segments_stream(spark, scratch)))
         assert seen[-1] == clusters(model.scored_segments(spark, scratch))
     assert seen[0] != seen[1]
+
+
+def test_merge_aggregates_lines_before_it_chooses_customers(spark, scratch, monkeypatch):
+    # Deliveries made up for the test: two new orders and a full return, then an older order.
+    line = lambda invoice, quantity, day, customer: (invoice, "10", "a", quantity, day, 1.5, customer, "x")
+    deliveries = [
+        [line("1", 2, date(2017, 1, 1), c) for c in (1, 2, 3)],
+        [line("2", 1, date(2017, 2, 1), 1), line("C3", -2, date(2017, 3, 1), 2), line("4", 1, date(2017, 1, 5), 4)],
+        [line("5", 1, date(2016, 12, 1), 3)],
+    ]
+    aggregated, compute = [], feat.customer_features
+    monkeypatch.setattr(feat, "customer_features", lambda lines, **kw: aggregated.append(lines) or compute(lines, **kw))
+    schema, rows = INVOICE_SCHEMA.replace("invoice_date string", "invoice_date date"), []
+    for new in deliveries:
+        rows += new
+        lines = spark.createDataFrame(rows, schema)
+        merged = ingest.merge_features(spark, lines, spark.createDataFrame(new, schema), scratch)
+        assert sorted(merged.select(*feat.FEATURE_COLUMNS).collect()) == sorted(compute(lines).collect())
+    assert len(aggregated) == 3 and not any("Join" in df._jdf.queryExecution().optimizedPlan().toString() for df in aggregated)
