@@ -14,6 +14,9 @@ from .history import latest_purchase
 from .segments import CHAMPIONS_CTE, flag_champions
 from .sql_common import PROD_LINES_CTE
 
+#: Purchase lines that one task makes distinct.
+LINES_PER_TASK = 500_000
+
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return prod_lines(invoice_lines(spark, data_dir)).where("not is_return")
@@ -49,11 +52,21 @@ def frequent_pairs(items: DataFrame, min_support: float) -> DataFrame:
     )
 
 
+def basket_items(lines: DataFrame, customers: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
+    """The products in each basket of the given customers, repeated lines once.
+
+    Lines are looked up in a table of the customers, not sorted to meet them, and there are as many tasks
+    as the lines that are left need. So a task's memory doesn't grow with the table, nor with a customer's lines.
+    """
+    bought = lines.select("customer_id", "invoice_no", "stock_code")
+    bought = stored(bought.join(customers.select("customer_id").hint("shuffle_hash"), "customer_id", "left_semi"))
+    return bought.repartition(bought.count() // lines_per_task + 1, *bought.columns).distinct()
+
+
 def champion_bundles(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
     """Which products do champions buy together?"""
-    champions = flag_champions(spark, data_dir).where("is_champion").select("customer_id")
-    items = _purchases(spark, data_dir).join(champions, "customer_id", "left_semi").select("customer_id", "invoice_no", "stock_code")
-    return frequent_pairs(items.distinct(), min_support)
+    champions = flag_champions(spark, data_dir).where("is_champion")
+    return frequent_pairs(basket_items(_purchases(spark, data_dir), champions), min_support)
 
 
 CHAMPION_BUNDLES_SQL = CHAMPIONS_CTE + r""",

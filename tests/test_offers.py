@@ -32,6 +32,17 @@ def test_frequent_pairs_by_hand(spark):
     assert {(r.product_a, r.product_b) for r in everything} == {p for b in baskets for p in combinations(sorted(b), 2)}
 
 
+def test_basket_items_spread_a_large_customers_lines(spark):
+    lines = spark.range(4000).selectExpr("if(id % 10 = 0, id % 7, 1) AS customer_id", "string(id % 100) AS invoice_no", "string(id % 2000) AS stock_code")
+    customers = spark.createDataFrame([(1,), (3,), (99,)], "customer_id bigint")
+    items = offers.basket_items(lines, customers, lines_per_task=500)
+    want = {tuple(r) for r in lines.where("customer_id IN (1, 3)").collect()}
+    rows = items.collect()
+    assert {tuple(r) for r in rows} == want and len(rows) == len(want)
+    in_tasks = [r["count"] for r in items.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(in_tasks) > 4 and max(in_tasks) < 500
+
+
 def test_returns_match_a_running_balance(spark, small):
     rows = offers.trace_returns(spark, small).collect()
     lines = {}
